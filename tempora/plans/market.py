@@ -15,9 +15,8 @@ from tempora.sources.tables import read_raw, read_table
 
 T = ["ticker"]
 
-# Parameters of the history extract: asset classes whose tickers are pulled,
-# the fields and the date range (both ends included).
-EXTRACT_CLASSES = ("index", "equity")
+# Parameters of the history extract: the fields and the date range (both ends
+# included); the tickers are every listed instrument.
 EXTRACT_FIELDS = ("close_px", "impl_vol_3m")
 EXTRACT_START, EXTRACT_END = "2000-01-01", "2020-12-31"
 
@@ -37,9 +36,8 @@ def fill_calendar(spark, base):
 
 
 def history_extract(spark, base):
-    """Index and equity tickers, close and implied volatility, 2000 to 2020."""
-    tickers = [r["ticker"] for r in read_raw(spark, base, "instruments")
-               .where(F.col("asset_class").isin(list(EXTRACT_CLASSES))).select("ticker").distinct().collect()]
+    """Every listed instrument's close and implied volatility, 2000 to 2020."""
+    tickers = [r["ticker"] for r in read_raw(spark, base, "instruments").select("ticker").distinct().collect()]
     return mk.history_extract(history(spark, base), sorted(tickers), list(EXTRACT_FIELDS), EXTRACT_START, EXTRACT_END)
 
 

@@ -2,10 +2,12 @@
 
 Each constant states one job's result over the landed tables registered as
 views under their own names. They are written independently of the Spark code.
+NaN is also recognised by its text form: DuckDB's ``isnan`` can miss Parquet
+NaNs once a filter is pushed into the scan.
 """
 
 LATEST_RELEASE_SQL = """
-SELECT series_id, obs_date, vintage, CASE WHEN isnan(value) THEN NULL ELSE value END AS value
+SELECT series_id, obs_date, vintage, CASE WHEN (isnan(value) OR CAST(value AS VARCHAR) = 'nan') THEN NULL ELSE value END AS value
 FROM (SELECT *, row_number() OVER (PARTITION BY series_id, obs_date ORDER BY vintage DESC) AS rn
       FROM releases) WHERE rn = 1
 """
@@ -227,7 +229,7 @@ FROM ({LATEST_RELEASE_SQL}) lr JOIN series_catalog c ON c.code = lr.series_id
 """
 
 RELEASE_INGEST_SQL = """
-SELECT DISTINCT r.series_id, r.obs_date, r.vintage, CASE WHEN isnan(r.value) THEN NULL ELSE r.value END AS value,
+SELECT DISTINCT r.series_id, r.obs_date, r.vintage, CASE WHEN (isnan(r.value) OR CAST(r.value AS VARCHAR) = 'nan') THEN NULL ELSE r.value END AS value,
        r.status, r.released_at
 FROM releases r WHERE r.series_id IN (SELECT code FROM series_catalog)
 """
