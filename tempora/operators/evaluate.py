@@ -205,8 +205,8 @@ def rolling_origin_naive(df: DataFrame, keys, ts_int: str, value: str, window: i
     d = (df.withColumn("_r", F.row_number().over(w))
          .withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(*keys)))
          .withColumn("actual", F.lead(value, 1).over(w))
-         .withColumn("year", F.lead(ts_int, 1).over(w)))
+         .withColumn("_target", F.lead(ts_int, 1).over(w)))
     win = F.lit(window) if window is not None else F.col("_n") - F.lit(origins)
     origin = (F.col("_r") >= F.col("_n") - F.lit(origins)) & (F.col("_r") <= F.col("_n") - 1) & (F.col("_r") >= win)
-    return d.where(origin).select(*keys, F.col("year"), F.col(ts_int).alias("origin_year"), "actual",
-                                  F.col(value).alias("predicted"))
+    return d.where(origin).select(*keys, F.col("_target").alias("year"), F.col(ts_int).alias("origin_year"),
+                                  "actual", F.col(value).alias("predicted"))
