@@ -254,3 +254,72 @@ SELECT m.series_id, m.ts, m.value,
   b.mu, b.sd
 FROM m LEFT JOIN b USING (series_id)
 """)
+
+
+def _ewm(x: str, alpha: float, partition: str, order: str) -> str:
+    from tempora.plans.market_sql import ewm_sql
+
+    return ewm_sql(x, alpha, partition, order)
+
+
+EWMA_SQL = on_monthly_last(f"""
+SELECT series_id, ts, value, {_ewm('value', 1.0 / 7.0, 'series_id', 'ts')} AS ewm FROM m
+""")
+
+_AR = f"""
+, l AS (SELECT *, lag(value, 1) OVER w AS lag_1, lag(value, 2) OVER w AS lag_2, lag(value, 3) OVER w AS lag_3
+        FROM m WINDOW w AS (PARTITION BY series_id ORDER BY ts)),
+f AS (SELECT *,
+  CASE WHEN count(lag_1) OVER w3 = 3 THEN avg(lag_1) OVER w3 END AS mean_3,
+  CASE WHEN count(lag_1) OVER w6 = 6 THEN avg(lag_1) OVER w6 END AS mean_6,
+  CASE WHEN count(lag_1) OVER w12 = 12 THEN avg(lag_1) OVER w12 END AS mean_12,
+  {_ewm('lag_1', 0.25, 'series_id', 'ts')} AS ewm_3, {_ewm('lag_1', 1.0 / 7.0, 'series_id', 'ts')} AS ewm_6,
+  lag_1 - lag(lag_1, 2) OVER w AS diff_2, lag_1 - lag(lag_1, 3) OVER w AS diff_3, lag_1 - lag(lag_1, 6) OVER w AS diff_6,
+  lag_1 - lag(lag_1, 9) OVER w AS diff_9, lag_1 - lag(lag_1, 12) OVER w AS diff_12
+  FROM l WINDOW w AS (PARTITION BY series_id ORDER BY ts),
+    w3 AS (PARTITION BY series_id ORDER BY ts ROWS BETWEEN 2 PRECEDING AND CURRENT ROW),
+    w6 AS (PARTITION BY series_id ORDER BY ts ROWS BETWEEN 5 PRECEDING AND CURRENT ROW),
+    w12 AS (PARTITION BY series_id ORDER BY ts ROWS BETWEEN 11 PRECEDING AND CURRENT ROW))
+SELECT series_id, ts, MAP {{'lag_1': lag_1, 'lag_2': lag_2, 'lag_3': lag_3, 'mean_3': mean_3, 'mean_6': mean_6,
+  'mean_12': mean_12, 'ewm_3': ewm_3, 'ewm_6': ewm_6, 'diff_2': diff_2, 'diff_3': diff_3, 'diff_6': diff_6,
+  'diff_9': diff_9, 'diff_12': diff_12}} AS features FROM f
+"""
+AUTOREGRESSIVE_FEATURES_SQL = on_monthly_last(_AR)
+
+_MONTHLY_CODES = """
+SELECT DISTINCT c.code AS series_id FROM series_catalog c
+WHERE upper(trim(c.frequency)) = 'M' AND c.code IN (SELECT series_id FROM releases)
+"""
+
+_GRID = f"""
+, codes AS ({_MONTHLY_CODES}),
+d AS (SELECT DISTINCT ts FROM m WHERE series_id IN (SELECT series_id FROM codes)),
+g AS (SELECT d.ts, c.series_id, m.value FROM d, codes c LEFT JOIN m ON m.series_id = c.series_id AND m.ts = d.ts)
+"""
+
+WIDE_PANEL_SQL = on_monthly_last(_GRID + """
+SELECT ts, map_from_entries(list((series_id, value) ORDER BY series_id)) AS "values" FROM g GROUP BY ts
+""")
+
+TO_LONG_SQL = on_monthly_last(_GRID + """
+SELECT ts, series_id, value FROM g
+""")
+
+SCORING_ROWS_SQL = on_monthly_last(_GRID + """
+, f AS (SELECT ts, series_id, last_value(value IGNORE NULLS) OVER (PARTITION BY series_id ORDER BY ts
+        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS value FROM g),
+top AS (SELECT ts FROM d ORDER BY ts DESC LIMIT 10)
+SELECT ts, map_from_entries(list((series_id, value) ORDER BY series_id)) AS "values"
+FROM f WHERE ts IN (SELECT ts FROM top) GROUP BY ts
+""")
+
+LABEL_INTERVALS_SQL = f"""
+WITH lr AS ({LATEST_RELEASE_SQL}),
+dates AS (SELECT DISTINCT obs_date AS ts FROM lr WHERE series_id = (SELECT series_id FROM (
+  SELECT c.code AS series_id, r.n FROM (SELECT DISTINCT code FROM series_catalog) c
+  JOIN (SELECT series_id, count(DISTINCT obs_date) AS n FROM releases GROUP BY series_id) r ON r.series_id = c.code
+  ORDER BY r.n DESC, c.code LIMIT 1)))
+SELECT ts, CASE WHEN EXISTS (SELECT 1 FROM recession_intervals i WHERE i.start_date <= dates.ts
+                             AND (i.end_date IS NULL OR dates.ts <= i.end_date)) THEN 1 ELSE 0 END AS label
+FROM dates
+"""
