@@ -211,3 +211,39 @@ def level_change_features(spark, base) -> DataFrame:
     nonnull = F.aggregate(F.map_values("features"), F.lit(True), lambda acc, x: acc & x.isNotNull())
     return (panel.join(target, "ts").where(F.col("target").isNotNull() & nonnull)
             .select("ts", "target", "features"))
+
+
+def network_scoring(spark, base, hidden: int = 16):
+    """Score the nowcast panel with a two-layer network: scale, reshape to one vector, predict, unscale.
+
+    Inputs are min-max scaled with bounds from the training rows. The first
+    layer is fixed; the output layer is fitted by least squares on the
+    training rows (grouped least squares), then the whole network scores every
+    row in a pandas UDF over Arrow batches.
+    """
+    import numpy as np
+
+    from tempora.operators import network as nw
+    from tempora.operators import regress as rg
+    f, names = model_frame(spark, base)
+    lab = md.split_by_time(f.where(~F.col("scoring")), "ts", TRAIN_FRACTION)
+    rows = lab.unionByName(f.where(F.col("scoring")).withColumn("split", F.lit("score")))
+    cols = names + ["target"]
+    b = lab.where(F.col("split") == "train").agg(*[F.min(c).alias(f"mn_{c}") for c in cols],
+                                                 *[F.max(c).alias(f"mx_{c}") for c in cols]).first()
+
+    def sc(c):
+        rng = (b[f"mx_{c}"] - b[f"mn_{c}"]) or 1.0
+        return (F.col(c) - F.lit(b[f"mn_{c}"])) / F.lit(rng)
+
+    x = [sc(c) for c in names]
+    w1, b1 = nw.hidden_weights(len(names), hidden)
+    h = nw.hidden_columns(x, w1, b1)
+    d = rows.select("ts", "split", "target", sc("target").alias("_y"), F.array(*x).alias("_x"),
+                    *[c.alias(f"_h{j}") for j, c in enumerate(h)]).withColumn("_k", F.lit(1))
+    coefs = rg.fit_linear(d.where(F.col("split") == "train"), ["_k"], [f"_h{j}" for j in range(hidden)], "_y",
+                          ridge=1e-4).first()["beta"]
+    score = nw.network_udf(w1, b1, np.asarray(coefs[1:]), float(coefs[0]))
+    span = (b["mx_target"] - b["mn_target"]) or 1.0
+    pred = score(F.col("_x")) * F.lit(span) + F.lit(b["mn_target"])
+    return d.select("ts", "split", F.col("target").alias("actual"), pred.alias("predicted"))
