@@ -1,32 +1,11 @@
-"""SQL statements of what the market jobs compute, for checking them in DuckDB.
-
-The exponentially weighted means are stated directly from their definition:
-weights (1 - a)^(t - i) over a frame long enough that older weights fall
-below 1e-17.
-"""
+"""SQL statements of what the market jobs compute, for checking them in DuckDB."""
 
 from __future__ import annotations
 
-import math
-
+from tempora.plans.sql_common import ewm_sql, span_alpha
 from tempora.plans.series_sql import QUARTER_END
 
 
-def ewm_sql(x: str, alpha: float, partition: str, order: str) -> str:
-    """Weighted mean of ``x`` over the preceding rows of the frame, NULL rows counted as positions."""
-    b = 1.0 - alpha
-    k = math.ceil(math.log(1e-17) / math.log(b)) if b > 0 else 1
-    w = f"(PARTITION BY {partition} ORDER BY {order} ROWS BETWEEN {k} PRECEDING AND CURRENT ROW)"
-    xs = f"list({x}) OVER {w}"
-    num = f"list_sum(list_transform({xs}, lambda v, i: coalesce(v * pow({b!r}, len({xs}) - i), 0.0)))"
-    den = f"list_sum(list_transform({xs}, lambda v, i: CASE WHEN v IS NULL THEN 0.0 ELSE pow({b!r}, len({xs}) - i) END))"
-    return f"(CASE WHEN {den} > 0 THEN {num} / {den} END)"
-
-
-def span_alpha(span: float) -> float:
-    return 2.0 / (span + 1.0)
-
-
 CLOSES_SQL = """
 SELECT DISTINCT ticker, ts, CASE WHEN (isnan(value) OR CAST(value AS VARCHAR) = 'nan') THEN NULL ELSE value END AS value
 FROM market_history WHERE field = 'close_px'

@@ -6,6 +6,8 @@ NaN is also recognised by its text form: DuckDB's ``isnan`` can miss Parquet
 NaNs once a filter is pushed into the scan.
 """
 
+from tempora.plans.sql_common import ewm_sql
+
 LATEST_RELEASE_SQL = """
 SELECT series_id, obs_date, vintage, CASE WHEN (isnan(value) OR CAST(value AS VARCHAR) = 'nan') THEN NULL ELSE value END AS value
 FROM (SELECT *, row_number() OVER (PARTITION BY series_id, obs_date ORDER BY vintage DESC) AS rn
@@ -257,8 +259,6 @@ FROM m LEFT JOIN b USING (series_id)
 
 
 def _ewm(x: str, alpha: float, partition: str, order: str) -> str:
-    from tempora.plans.market_sql import ewm_sql
-
     return ewm_sql(x, alpha, partition, order)
 
 
