@@ -17,18 +17,34 @@ from tempora.sources.tables import read_raw
 TRAIN_CUT = "2024-12-31"
 
 
+_RANKS: dict[tuple[str, str], list[tuple[str, str, int]]] = {}
+
+
+def _ranking(spark: SparkSession, base: str) -> list[tuple[str, str, int]]:
+    """(code, frequency, distinct observation dates) of every catalogued series with releases.
+
+    One aggregation job per session and base folder; the result has one row per
+    catalogued series, so it is small.
+    """
+    key = (spark.sparkContext.applicationId, str(base))
+    if key not in _RANKS:
+        cat = read_raw(spark, base, "series_catalog").select(
+            F.col("code").alias("series_id"), F.upper(F.trim("frequency")).alias("freq")).distinct()
+        counts = (read_raw(spark, base, "releases").groupBy("series_id")
+                  .agg(F.countDistinct("obs_date").alias("n")))
+        rows = cat.join(counts, "series_id").collect()
+        _RANKS[key] = sorted(((r["series_id"], r["freq"], int(r["n"])) for r in rows), key=lambda t: (-t[2], t[0]))
+    return _RANKS[key]
+
+
 def ranked_codes(spark: SparkSession, base: str, frequency: str | None, k: int | None) -> list[str]:
     """Catalogued codes of a frequency, by distinct observation dates (most first), then code."""
-    cat = read_raw(spark, base, "series_catalog")
-    if frequency is not None:
-        cat = cat.where(F.upper(F.trim("frequency")) == frequency)
-    counts = (read_raw(spark, base, "releases").groupBy("series_id")
-              .agg(F.countDistinct("obs_date").alias("n")))
-    ranked = (cat.select(F.col("code").alias("series_id")).distinct()
-              .join(counts, "series_id").orderBy(F.desc("n"), F.asc("series_id")))
-    if k is not None:
-        ranked = ranked.limit(k)
-    return [r["series_id"] for r in ranked.collect()]
+    seen, out = set(), []
+    for code, freq, _ in _ranking(spark, base):
+        if (frequency is None or freq == frequency) and code not in seen:
+            seen.add(code)
+            out.append(code)
+    return out if k is None else out[:k]
 
 
 def _ranked_sql(frequency: str | None, k: int | None) -> str:

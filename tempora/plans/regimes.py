@@ -12,10 +12,8 @@ from pyspark.sql import functions as F
 from tempora.operators import signals as sg
 from tempora.operators import stats as st
 from tempora.operators.joins import asof_join as asof
-from tempora.operators.joins import sized_broadcast
 from tempora.plans import market, params, series
 
-MAX_QUARTERS = 100_000
 
 
 def direction(spark, base):
@@ -53,7 +51,8 @@ def reversal_alert(spark, base):
 
 def regime_returns(spark, base):
     """Mean and sample deviation of each ticker's quarterly return per regime of the same quarter."""
-    regimes = sized_broadcast(regime_table(spark, base).select("ts", "regime"), MAX_QUARTERS)
+    # One row per quarter-end date: at most four rows per calendar year, so safe to broadcast.
+    regimes = F.broadcast(regime_table(spark, base).select("ts", "regime"))
     joined = market.period_returns(spark, base).join(regimes, "ts", "inner")
     out = st.conditional_stats(joined, ["ticker", "regime"], "ret", "_return")
     return out.select("ticker", F.col("regime").cast("int").alias("regime"), F.col("n").cast("long").alias("n"),
