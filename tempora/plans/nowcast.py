@@ -55,7 +55,7 @@ def nowcast_features(spark, base) -> DataFrame:
     t = wn.ewma(t, k, "ts", "y_lag1", out="y_ewm3", com=3)
     t = wn.ewma(t, k, "ts", "y_lag1", out="y_ewm6", com=6)
     maps = (filled.where(F.col("series_id") != y).groupBy("ts")
-            .agg(F.map_from_entries(F.collect_list(F.struct("series_id", "value"))).alias("indicator_values"),
+            .agg(F.map_from_entries(F.array_sort(F.collect_list(F.struct("series_id", "value")))).alias("indicator_values"),
                  F.count("value").alias("_nx")))
     out = (t.join(maps, "ts").where(F.col("_nx") == len(xs)).na.drop(subset=Y_FEATURES)
            .withColumn("scoring", F.col("target").isNull()))

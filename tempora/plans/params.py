@@ -47,7 +47,7 @@ def ranked_codes(spark: SparkSession, base: str, frequency: str | None, k: int |
     return out if k is None else out[:k]
 
 
-def _ranked_sql(frequency: str | None, k: int | None) -> str:
+def ranked_sql(frequency: str | None, k: int | None) -> str:
     where = f"WHERE upper(trim(c.frequency)) = '{frequency}'" if frequency else ""
     limit = f"LIMIT {k}" if k else ""
     return (f"SELECT c.code AS series_id FROM (SELECT DISTINCT code, frequency FROM series_catalog) c "
@@ -81,7 +81,7 @@ def close_tickers(spark, base) -> list[str]:
     return [r["ticker"] for r in rows]
 
 
-GROWTH_CODE_SQL = f"({_ranked_sql('Q', 1)})"
-INFLATION_CODE_SQL = f"({_ranked_sql('M', 1)})"
-BUSIEST_CODE_SQL = f"({_ranked_sql(None, 1)})"
-TOP3_MONTHLY_SQL = _ranked_sql("M", 3)
+GROWTH_CODE_SQL = f"({ranked_sql('Q', 1)})"
+INFLATION_CODE_SQL = f"({ranked_sql('M', 1)})"
+BUSIEST_CODE_SQL = f"({ranked_sql(None, 1)})"
+TOP3_MONTHLY_SQL = ranked_sql("M", 3)

@@ -77,7 +77,7 @@ SELECT series_id, obs_date, first_value(value IGNORE NULLS) OVER (PARTITION BY s
 """
 
 
-def _interpolate_sql(src: str, key: str, ts: str) -> str:
+def interpolate_sql(src: str, key: str, ts: str) -> str:
     return f"""
 WITH s AS (SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY {ts}) AS p FROM ({src})),
 n AS (SELECT *,
@@ -91,10 +91,10 @@ SELECT {key}, {ts}, CASE WHEN value IS NOT NULL THEN value WHEN pa IS NULL THEN
 """
 
 
-INTERPOLATE_LINEAR_SQL = _interpolate_sql(f"SELECT series_id, obs_date, value FROM ({LATEST_RELEASE_SQL})",
+INTERPOLATE_LINEAR_SQL = interpolate_sql(f"SELECT series_id, obs_date, value FROM ({LATEST_RELEASE_SQL})",
                                           "series_id", "obs_date")
 
-UPSAMPLE_MONTHLY_SQL = _interpolate_sql(f"""
+UPSAMPLE_MONTHLY_SQL = interpolate_sql(f"""
 WITH lr AS ({LATEST_RELEASE_SQL}),
 q AS (SELECT lr.* FROM lr JOIN (SELECT DISTINCT code FROM series_catalog WHERE upper(trim(frequency)) = 'Q') c
       ON c.code = lr.series_id),

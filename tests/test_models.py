@@ -32,3 +32,12 @@ def test_booster_laws(spark, data_dir):
     assert 0 < len(top) <= 10 and [r["rank"] for r in top] == list(range(1, len(top) + 1))
     nodes = recession.model_structure(spark, base)
     assert nodes.select("tree").distinct().count() == 100
+
+
+def test_nowcast_features_match_sql(spark, data_dir):
+    from tempora.plans import nowcast
+    from tempora.plans.nowcast_sql import NOWCAST_FEATURES_SQL
+    for folder in ("sf0.01", "odd"):
+        base = data_dir / folder
+        n = assert_same(nowcast.nowcast_features(spark, str(base)), run_sql(base, NOWCAST_FEATURES_SQL), ["ts"])
+        assert n > 0
