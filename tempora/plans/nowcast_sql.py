@@ -1,9 +1,9 @@
-"""SQL statement of the nowcast feature panel, for checking it in DuckDB."""
+"""SQL statements of the nowcast and level-change feature panels, for checking them in DuckDB."""
 
 from __future__ import annotations
 
 from tempora.plans.params import GROWTH_CODE_SQL, ranked_sql
-from tempora.plans.series_sql import MONTHLY_LAST_SQL, interpolate_sql
+from tempora.plans.series_sql import LATEST_RELEASE_SQL, MONTHLY_LAST_SQL, interpolate_sql
 from tempora.plans.sql_common import ewm_sql
 
 _XS = ranked_sql("M", 4)
@@ -47,3 +47,50 @@ WHERE nx = (SELECT count(*) FROM xs) AND y_lag1 IS NOT NULL AND y_lag2 IS NOT NU
   AND y_ewm6 IS NOT NULL AND y_diff2 IS NOT NULL AND y_diff3 IS NOT NULL AND y_diff6 IS NOT NULL
   AND y_diff9 IS NOT NULL AND y_diff12 IS NOT NULL
 """
+
+_LEVEL_CODES = f"""
+SELECT series_id, 'v' AS role FROM ({ranked_sql('M', 1)})
+UNION ALL SELECT series_id, 'm' FROM ({ranked_sql('M', 3)}) WHERE series_id NOT IN ({ranked_sql('M', 1)})
+UNION ALL SELECT series_id, 'q' FROM ({ranked_sql('Q', 1)})
+"""
+
+LEVEL_CHANGE_FEATURES_SQL = f"""
+WITH lr AS ({LATEST_RELEASE_SQL}),
+codes AS ({_LEVEL_CODES}),
+mb AS (SELECT lr.series_id, CAST(date_trunc('month', obs_date) AS DATE) AS ts, avg(value) AS value
+       FROM lr JOIN codes c ON c.series_id = lr.series_id AND c.role IN ('v', 'm') GROUP BY ALL),
+mbo AS (SELECT series_id, min(ts) AS lo, max(ts) AS hi FROM mb GROUP BY series_id),
+mm AS (SELECT s.series_id, s.ts, mb.value FROM
+       (SELECT series_id, CAST(unnest(generate_series(lo, hi, INTERVAL 1 MONTH)) AS DATE) AS ts FROM mbo) s
+       LEFT JOIN mb USING (series_id, ts)),
+qb AS (SELECT lr.series_id, CAST(date_trunc('quarter', obs_date) AS DATE) AS ts, avg(value) AS value
+       FROM lr JOIN codes c ON c.series_id = lr.series_id AND c.role = 'q' GROUP BY ALL),
+qbo AS (SELECT series_id, min(ts) AS lo, max(ts) AS hi FROM qb GROUP BY series_id),
+qm0 AS (SELECT s.series_id, s.ts, qb.value FROM
+        (SELECT series_id, CAST(unnest(generate_series(lo, hi, INTERVAL 1 MONTH)) AS DATE) AS ts FROM qbo) s
+        LEFT JOIN qb USING (series_id, ts)),
+qm AS ({interpolate_sql("SELECT series_id, ts, value FROM qm0", "series_id", "ts")}),
+v0 AS (SELECT ts, value - lag(value, 12) OVER (ORDER BY ts) AS d12 FROM mm
+       WHERE series_id IN (SELECT series_id FROM codes WHERE role = 'v')),
+v AS (SELECT ts, lead(d12, 1) OVER (ORDER BY ts) AS target FROM v0),
+ind AS (SELECT * FROM mm WHERE series_id IN (SELECT series_id FROM codes WHERE role = 'm')
+        UNION ALL SELECT series_id, ts, value FROM qm),
+c AS (SELECT series_id, ts, value - lag(value, 12) OVER (PARTITION BY series_id ORDER BY ts) AS c FROM ind),
+fe AS (SELECT series_id, ts, c,
+         CASE WHEN count(c) OVER w3 = 3 THEN avg(c) OVER w3 END AS m3,
+         CASE WHEN count(c) OVER w6 = 6 THEN avg(c) OVER w6 END AS m6
+       FROM c WINDOW w3 AS (PARTITION BY series_id ORDER BY ts ROWS BETWEEN 2 PRECEDING AND CURRENT ROW),
+                     w6 AS (PARTITION BY series_id ORDER BY ts ROWS BETWEEN 5 PRECEDING AND CURRENT ROW)),
+long AS (SELECT series_id || '_c' AS name, ts, c AS value FROM fe
+         UNION ALL SELECT series_id || '_mean3', ts, m3 FROM fe UNION ALL SELECT series_id || '_mean6', ts, m6 FROM fe),
+names AS (SELECT DISTINCT series_id || s AS name FROM codes, (VALUES ('_c'), ('_mean3'), ('_mean6')) t(s)
+          WHERE role IN ('m', 'q')),
+months AS (SELECT ts FROM mm UNION SELECT ts FROM qm),
+g AS (SELECT mo.ts, n.name, long.value FROM months mo CROSS JOIN names n
+      LEFT JOIN long ON long.name = n.name AND long.ts = mo.ts),
+f AS (SELECT ts, name, last_value(value IGNORE NULLS) OVER (PARTITION BY name ORDER BY ts
+      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS value FROM g),
+p AS (SELECT ts, map_from_entries(list((name, value) ORDER BY name)) AS features, count(value) AS nv FROM f GROUP BY ts)
+SELECT ts, target, features FROM p JOIN v USING (ts)
+WHERE target IS NOT NULL AND nv = (SELECT count(*) FROM names)
+"""

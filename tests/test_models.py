@@ -41,3 +41,13 @@ def test_nowcast_features_match_sql(spark, data_dir):
         base = data_dir / folder
         n = assert_same(nowcast.nowcast_features(spark, str(base)), run_sql(base, NOWCAST_FEATURES_SQL), ["ts"])
         assert n > 0
+
+
+def test_level_change_features_match_sql(spark, data_dir):
+    from tempora.plans import nowcast
+    from tempora.plans.nowcast_sql import LEVEL_CHANGE_FEATURES_SQL
+    for folder in ("sf0.01", "odd"):
+        base = data_dir / folder
+        n = assert_same(nowcast.level_change_features(spark, str(base)), run_sql(base, LEVEL_CHANGE_FEATURES_SQL),
+                        ["ts"])
+        assert n > 0
