@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tempora.operators.linalg import gram, ols_from_gram, unpack
+from tempora.operators.linalg import ols_from_gram, unpack
 
 
 def adf_test(df: DataFrame, keys: list[str], ts: str, value: str) -> DataFrame:
@@ -20,30 +20,42 @@ def adf_test(df: DataFrame, keys: list[str], ts: str, value: str) -> DataFrame:
     on the common sample usable at max_lag (ties to the smaller order); the
     chosen order is refitted on all its usable rows. Returns (keys, lag, nobs,
     stat, p_value); p_value is NULL (its response-surface tables are not part
-    of this library). Windows build the design; two Gram aggregations per
-    series carry the data; the solves run per series on the executors.
+    of this library).
+
+    One aggregation per series carries the data: the Gram sums of the common
+    sample, plus the at most max_lag earlier rows that only the refit uses
+    (max_lag grows with the fourth root of the series length). The order
+    choice and the refit then run per series on the executors.
     """
     d = df.where(F.col(value).isNotNull())
-    w = Window.partitionBy(*keys).orderBy(ts)
-    n = F.count(F.lit(1)).over(Window.partitionBy(*keys))
-    d = (d.withColumn("_n", n).withColumn("_r", F.row_number().over(w))
-         .withColumn("_maxlag", F.floor(F.lit(12.0) * F.pow(F.col("_n") / 100.0, 0.25)).cast("int")))
-    top = d.agg(F.max("_maxlag")).first()[0]
+    top = (d.groupBy(*keys).count()
+           .agg(F.max(F.floor(F.lit(12.0) * F.pow(F.col("count") / 100.0, 0.25))).cast("int")).first()[0])
     if top is None:
         return df.sparkSession.createDataFrame([], _schema(df, keys))
-    d = d.withColumn("dx", F.col(value) - F.lag(value, 1).over(w)).withColumn("x1", F.lag(value, 1).over(w))
-    d = d.withColumns({f"dl{j}": F.lag("dx", j).over(w) for j in range(1, top + 1)})
-    # Lags past a series' own max_lag are zeroed, leaving empty rows and columns in its Gram matrix.
-    d = d.withColumns({f"dl{j}": F.when(F.col("_maxlag") >= j, F.col(f"dl{j}")).otherwise(F.lit(0.0))
+    w = Window.partitionBy(*keys).orderBy(ts)
+    d = (d.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(*keys)))
+         .withColumn("_r", F.row_number().over(w))
+         .withColumn("_maxlag", F.floor(F.lit(12.0) * F.pow(F.col("_n") / 100.0, 0.25)).cast("int"))
+         .withColumn("dx", F.col(value) - F.lag(value, 1).over(w)).withColumn("x1", F.lag(value, 1).over(w)))
+    # Lags past a series' own max_lag, or before its first row, are zero: they fall outside every solve.
+    d = d.withColumns({f"dl{j}": F.coalesce(F.when(F.col("_maxlag") >= j, F.lag("dx", j).over(w)), F.lit(0.0))
                        for j in range(1, top + 1)}).withColumn("const", F.lit(1.0))
     xs = ["const", "x1"] + [f"dl{j}" for j in range(1, top + 1)]
-    usable = (F.col("_r") >= F.col("_maxlag") + 2) & (F.col("_n") - F.col("_maxlag") - 1 > F.col("_maxlag") + 3)
-    common = gram(d.where(usable), [*keys, "_maxlag"], xs, ["dx"])
+    cols = xs + ["dx"]
     m = len(xs)
+    eligible = F.col("_n") - F.col("_maxlag") - 1 > F.col("_maxlag") + 3
+    common = F.col("_r") >= F.col("_maxlag") + 2
+    head = (F.col("_r") >= 2) & ~common
+    sums = [F.sum(F.when(common, F.col(a) * F.col(b))) for i, a in enumerate(cols) for b in cols[i:]]
+    per_key = (d.where(eligible).groupBy(*keys, "_maxlag")
+               .agg(F.count(F.when(common, F.lit(1))).alias("n"), F.array(*sums).alias("upper"),
+                    F.collect_list(F.when(head, F.struct(F.col("_r").alias("r"),
+                                                         F.array(*[F.col(c) for c in cols]).alias("v"))))
+                    .alias("head")))
 
-    def choose(pdf: pd.DataFrame) -> pd.DataFrame:
+    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
         out = []
-        for _, r in pdf.iterrows():
+        for r in pdf.to_dict("records"):
             g = unpack(r["upper"], m + 1)
             t, best, lag = int(r["n"]), None, 0
             for p in range(0, int(r["_maxlag"]) + 1):
@@ -54,29 +66,19 @@ def adf_test(df: DataFrame, keys: list[str], ts: str, value: str) -> DataFrame:
                 aic = -2.0 * llf + 2.0 * (2 + p)
                 if best is None or aic < best - 1e-12:
                     best, lag = aic, p
-            out.append(tuple(r[k] for k in keys) + (lag,))
-        return pd.DataFrame(out, columns=[*keys, "lag"])
-
-    key_schema = ", ".join(f"{k} {df.schema[k].dataType.simpleString()}" for k in keys)
-    chosen = common.groupBy(*keys).applyInPandas(choose, f"{key_schema}, lag int")
-    d2 = d.join(F.broadcast(chosen), list(keys))
-    d2 = d2.withColumns({f"dl{j}": F.when(F.col("lag") >= j, F.col(f"dl{j}")).otherwise(F.lit(0.0))
-                         for j in range(1, top + 1)})
-    refit = gram(d2.where(F.col("_r") >= F.col("lag") + 2), [*keys, "lag"], xs, ["dx"])
-
-    def stat(pdf: pd.DataFrame) -> pd.DataFrame:
-        out = []
-        for _, r in pdf.iterrows():
-            p, t = int(r["lag"]), int(r["n"])
-            g = unpack(r["upper"], m + 1)
-            idx = list(range(2 + p)) + [m]
-            b, ete, inv = ols_from_gram(g[np.ix_(idx, idx)], 2 + p, t)
-            s2 = float(ete[0, 0]) / (t - (2 + p))
+            for row in r["head"]:
+                if row["r"] >= lag + 2:
+                    v = np.asarray(row["v"], dtype=float)
+                    g = g + np.outer(v, v)
+                    t += 1
+            idx = list(range(2 + lag)) + [m]
+            b, ete, inv = ols_from_gram(g[np.ix_(idx, idx)], 2 + lag, t)
+            s2 = float(ete[0, 0]) / (t - (2 + lag))
             se = math.sqrt(max(inv[1, 1] * s2, 0.0))
-            out.append(tuple(r[k] for k in keys) + (p, t, float(b[1, 0]) / se if se > 0 else None, None))
+            out.append(tuple(r[k] for k in keys) + (lag, t, float(b[1, 0]) / se if se > 0 else None, None))
         return pd.DataFrame(out, columns=[*keys, "lag", "nobs", "stat", "p_value"])
 
-    return refit.groupBy(*keys).applyInPandas(stat, _schema(df, keys))
+    return per_key.groupBy(*keys).applyInPandas(solve, _schema(df, keys))
 
 
 def _schema(df, keys) -> str:
