@@ -51,3 +51,9 @@ def shift_to_previous_month_start(ts: str | Column) -> Column:
 def clean_code(c: str | Column) -> Column:
     """Trimmed, upper-cased text, used for catalog frequency codes such as ' m'."""
     return F.upper(F.trim(col(c)))
+
+
+def rate_spread(long, short, percent: bool = True) -> Column:
+    """Long rate minus short rate; rates quoted in percent become fractions first."""
+    spread = col(long) - col(short)
+    return spread / F.lit(100.0) if percent else spread

@@ -43,3 +43,27 @@ def scoring_rows(df: DataFrame, name: str, ts: str, value: str, codes: list[str]
     newest = filled.select(ts).distinct().orderBy(F.col(ts).desc()).limit(n)
     kept = filled.join(F.broadcast(newest), ts, "left_semi")
     return wide_panel(kept, name, ts, value, codes, out)
+
+
+def last_rows(df: DataFrame, keys: list[str], ts: str, n: int) -> DataFrame:
+    """The newest n rows of every key (all rows of a shorter key)."""
+    w = Window.partitionBy(*keys).orderBy(F.col(ts).desc())
+    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n).drop("_rn")
+
+
+def first_rows(df: DataFrame, keys: list[str], ts: str, n: int) -> DataFrame:
+    """The oldest n rows of every key (all rows of a shorter key)."""
+    w = Window.partitionBy(*keys).orderBy(F.col(ts).asc())
+    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n).drop("_rn")
+
+
+def top_k(df: DataFrame, score: str, name: str, k: int, out: str = "rank") -> DataFrame:
+    """The k rows with the largest non-zero score, ties broken by name, ranked from 1.
+
+    ``orderBy(...).limit(k)`` plans as a take-ordered: each partition keeps its
+    own k best before one merge, so at most k rows per partition move. The
+    ranking window then spans those k rows only.
+    """
+    order = [F.col(score).desc(), F.col(name).asc()]
+    best = df.where(F.col(score) > 0).orderBy(*order).limit(k)
+    return best.withColumn(out, F.row_number().over(Window.orderBy(*order)))

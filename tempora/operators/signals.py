@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tempora.operators import calendars
-from tempora.operators.windows import ewma, ordered, rolling_mean_col, rolling_std_col
+from tempora.operators.windows import (carry_nonzero, change_flag, ewma, ordered, rolling_mean_col,
+                                      rolling_std_col)
 
 
 def direction(df: DataFrame, keys, ts, value, out="dir") -> DataFrame:
@@ -23,8 +24,7 @@ def direction(df: DataFrame, keys, ts, value, out="dir") -> DataFrame:
     prev = F.lag("_x", 1).over(w)
     raw = F.coalesce(F.signum(F.col("_x") - prev) * F.when(prev < 0, -1.0).otherwise(1.0), F.lit(0.0)).cast("int")
     d = d.withColumn("_raw", raw)
-    carried = F.coalesce(F.last(F.nullif(F.col("_raw"), F.lit(0)), ignorenulls=True).over(past), F.lit(0))
-    return d.withColumn(out, carried.cast("int")).drop("_x", "_raw")
+    return d.withColumn(out, carry_nonzero("_raw", keys, ts).cast("int")).drop("_x", "_raw")
 
 
 def regime_of(growth: F.Column, inflation: F.Column) -> F.Column:
@@ -40,14 +40,18 @@ def classify_regime(df: DataFrame, growth="growth_dir", inflation="inflation_dir
     reg = regime_of(F.col(growth), F.col(inflation))
     d = df.withColumn("regime", reg)
     v1 = F.when(F.col("regime") == 1, 2).when(F.col("regime") == 2, 1).otherwise(F.col("regime"))
-    score = F.when(F.col("regime") == 1, 1).when(F.col("regime") == 2, 2).when(F.col("regime") == 3, -1).otherwise(-2)
-    return d.withColumn("regime_v1", v1).withColumn("score", score)
+    return d.withColumn("regime_v1", v1).withColumn("score", regime_score(F.col("regime")))
+
+
+def regime_score(regime: F.Column) -> F.Column:
+    """Signed form of the quadrant: 1 and 2 (growth up) score 1 and 2; 3 scores -1 and 4 scores -2."""
+    return F.when(regime == 1, 1).when(regime == 2, 2).when(regime == 3, -1).otherwise(-2)
 
 
 def signed_streak(df: DataFrame, keys, ts, col="growth_dir") -> DataFrame:
     """streak = direction * 1-based position in its run; changed marks the run starts."""
     w = ordered(keys, ts)
-    d = df.withColumn("changed", ~F.col(col).eqNullSafe(F.lag(col, 1).over(w)))
+    d = df.withColumn("changed", change_flag(col, keys, ts))
     d = d.withColumn("_run", F.sum(F.col("changed").cast("int")).over(w.rowsBetween(Window.unboundedPreceding, 0)))
     pos = F.row_number().over(Window.partitionBy(*keys, "_run").orderBy(ts))
     return d.withColumn("streak", (F.col(col) * pos).cast("int")).drop("_run")

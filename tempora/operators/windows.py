@@ -45,6 +45,35 @@ def difference(df: DataFrame, keys, ts, value, k=12, out="diff") -> DataFrame:
     return df.withColumn(out, difference_col(F.col(value), k, keys, ts))
 
 
+def difference_grid(df: DataFrame, keys, ts, cols, periods, name="{col}_d{k}") -> DataFrame:
+    """Change of every column over every period in one select: all lags share one sort per key."""
+    w = ordered(keys, ts)
+    return df.withColumns({name.format(col=c, k=k): F.col(c) - F.lag(c, k).over(w) for c in cols for k in periods})
+
+
+def undifference(level, change, k: int, keys, ts) -> Column:
+    """Level rebuilt from a change over k rows: the actual level k rows earlier plus the change.
+
+    The base is the observed level, not an earlier rebuilt one, so errors do not accumulate.
+    """
+    lv = F.col(level) if isinstance(level, str) else level
+    ch = F.col(change) if isinstance(change, str) else change
+    return F.lag(lv, k).over(ordered(keys, ts)) + ch
+
+
+def change_flag(col, keys, ts) -> Column:
+    """True where the value differs from the previous row's (NULL-safe); true on a key's first row."""
+    c = F.col(col) if isinstance(col, str) else col
+    return ~c.eqNullSafe(F.lag(c, 1).over(ordered(keys, ts)))
+
+
+def carry_nonzero(col, keys, ts) -> Column:
+    """Zeros and NULLs take the latest earlier non-zero value; leading ones become 0."""
+    c = F.col(col) if isinstance(col, str) else col
+    past = ordered(keys, ts).rowsBetween(Window.unboundedPreceding, 0)
+    return F.coalesce(F.last(F.nullif(c, F.lit(0)), ignorenulls=True).over(past), F.lit(0))
+
+
 def pct_change(df: DataFrame, keys, ts, value, k=12, scale=100.0, out="change") -> DataFrame:
     """scale * (x / x[k rows earlier] - 1) after forward filling; NULL on a zero or missing base."""
     filled = F.last(value, ignorenulls=True).over(ordered(keys, ts).rowsBetween(Window.unboundedPreceding, 0))

@@ -16,7 +16,8 @@ from tempora.operators import calendars as cal
 from tempora.operators import evaluate as ev
 from tempora.operators import models as md
 from tempora.operators.joins import label_intervals
-from tempora.operators.reshape import to_long, wide_panel
+from tempora.operators.reshape import to_long, top_k, wide_panel
+from tempora.operators.windows import difference_grid
 from tempora.plans import params, series
 from tempora.session import ensure_checkpoint_dir, fresh_path
 from tempora.sources.tables import read_raw
@@ -52,9 +53,8 @@ def rates_panel(spark, base) -> DataFrame:
 def recession_features(spark, base) -> DataFrame:
     """(ts, recession, 100 change columns) on complete rows only."""
     panel = rates_panel(spark, base)
-    from tempora.operators.windows import ordered
-    w = ordered(["name"], "ts")
-    diffs = panel.select("ts", "name", *[(F.col("value") - F.lag("value", k).over(w)).alias(f"d{k}") for k in LAGS])
+    diffs = difference_grid(panel, ["name"], "ts", ["value"], LAGS, name="d{k}").select(
+        "ts", "name", *[f"d{k}" for k in LAGS])
     wide = diffs.groupBy("ts").pivot("name", FEATURE_SERIES).agg(*[F.first(f"d{k}").alias(f"d{k}") for k in LAGS])
     dates = wide.select("ts")
     labels = label_intervals(dates, read_raw(spark, base, "recession_intervals"), "ts", "recession")
@@ -107,9 +107,8 @@ def feature_importance(spark, base, kind: str = "impurity"):
         nodes = spark.read.parquet(path + "/data")
         imp = md.split_counts(nodes, FEATURES)
         total = imp.agg(F.sum("importance")).first()[0] or 1.0
-        rows = [(r["feature"], r["importance"] / total) for r in imp.collect()]
-        rows = sorted(rows, key=lambda t: (-t[1], t[0]))[:10]
-        ranked = [(n, v, i + 1) for i, (n, v) in enumerate(rows)]
+        shares = imp.withColumn("importance", F.col("importance") / F.lit(float(total)))
+        return top_k(shares, "importance", "feature", 10).select("feature", "importance", "rank")
     else:
         ranked = md.top_features(model.featureImportances, FEATURES, 10)
     return spark.createDataFrame(ranked, "feature string, importance double, rank int")
