@@ -160,27 +160,24 @@ def ewma_by_position(df: DataFrame, keys, pos: str, value: str, out: str, a: flo
     d = (df.withColumn("_blk", F.floor(F.col(pos) / block))
          .withColumn("_tx", F.when(x.isNotNull(), x * grow))
          .withColumn("_tw", F.when(x.isNotNull(), grow)))
-    in_block = Window.partitionBy(*keys, "_blk").orderBy(pos)
-    run = in_block.rowsBetween(Window.unboundedPreceding, 0)
-    whole = Window.partitionBy(*keys, "_blk")
+    run = Window.partitionBy(*keys, "_blk").orderBy(pos).rowsBetween(Window.unboundedPreceding, 0)
     zero = F.lit(0.0)
     d = (d.withColumn("_ux", F.coalesce(F.sum("_tx").over(run), zero))
-         .withColumn("_uw", F.coalesce(F.sum("_tw").over(run), zero))
-         .withColumn("_bx", F.coalesce(F.sum("_tx").over(whole), zero))
-         .withColumn("_bw", F.coalesce(F.sum("_tw").over(whole), zero)))
+         .withColumn("_uw", F.coalesce(F.sum("_tw").over(run), zero)))
 
     def decay(blocks: Column) -> Column:
         return F.exp(F.lit(log_b * block) * blocks)  # b^(blocks * B); underflows to 0 harmlessly
 
-    before = Window.partitionBy(*keys).orderBy(pos).rowsBetween(Window.unboundedPreceding, -1)
-    # Block totals stand on each full block's last row; every block but the last is full.
-    is_end = (r == block - 1) & (F.col("_bw") > 0)
-    d = d.withColumn("_prev", F.last(F.when(is_end, F.struct(F.col("_blk").alias("b"), F.col("_bx").alias("x"),
-                                                              F.col("_bw").alias("w"))), ignorenulls=True)
+    # Ordered by (block, position), which is position order, so this window reuses the sort above.
+    before = Window.partitionBy(*keys).orderBy("_blk", pos).rowsBetween(Window.unboundedPreceding, -1)
+    # A full block's last row carries the block total in its running sums; every block but the last is full.
+    is_end = (r == block - 1) & (F.col("_uw") > 0)
+    d = d.withColumn("_prev", F.last(F.when(is_end, F.struct(F.col("_blk").alias("b"), F.col("_ux").alias("x"),
+                                                              F.col("_uw").alias("w"))), ignorenulls=True)
                      .over(before))
     f = F.coalesce(decay(F.col("_blk") - F.col("_prev.b")), zero)
-    d = (d.withColumn("_cx", F.when(is_end, F.col("_bx") + f * F.coalesce(F.col("_prev.x"), zero)))
-         .withColumn("_cw", F.when(is_end, F.col("_bw") + f * F.coalesce(F.col("_prev.w"), zero))))
+    d = (d.withColumn("_cx", F.when(is_end, F.col("_ux") + f * F.coalesce(F.col("_prev.x"), zero)))
+         .withColumn("_cw", F.when(is_end, F.col("_uw") + f * F.coalesce(F.col("_prev.w"), zero))))
     d = d.withColumn("_last", F.last(F.when(is_end, F.struct(F.col("_blk").alias("b"), F.col("_cx").alias("x"),
                                                               F.col("_cw").alias("w"))), ignorenulls=True)
                      .over(before))
@@ -190,7 +187,7 @@ def ewma_by_position(df: DataFrame, keys, pos: str, value: str, out: str, a: flo
     res = (F.when(F.col("_uw") > 0, (F.col("_ux") + g * lx) / (F.col("_uw") + g * lw))
            .when(lw > 0, lx / lw))
     d = d.withColumn(out, res)
-    return d.drop("_blk", "_tx", "_tw", "_ux", "_uw", "_bx", "_bw", "_prev", "_cx", "_cw", "_last")
+    return d.drop("_blk", "_tx", "_tw", "_ux", "_uw", "_prev", "_cx", "_cw", "_last")
 
 
 def window_vectors(df: DataFrame, keys, ts, value, n=5, out="vec") -> DataFrame:
