@@ -37,8 +37,8 @@ def fill_calendar(spark, base):
 
 def history_extract(spark, base):
     """Every listed instrument's close and implied volatility, 2000 to 2020."""
-    tickers = [r["ticker"] for r in read_raw(spark, base, "instruments").select("ticker").distinct().collect()]
-    return mk.history_extract(history(spark, base), sorted(tickers), list(EXTRACT_FIELDS), EXTRACT_START, EXTRACT_END)
+    tickers = read_raw(spark, base, "instruments").select("ticker")
+    return mk.history_extract(history(spark, base), tickers, list(EXTRACT_FIELDS), EXTRACT_START, EXTRACT_END)
 
 
 def daily_bars(spark, base):

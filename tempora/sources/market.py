@@ -5,14 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tempora.operators.joins import sized_broadcast
 
-def history_extract(history: DataFrame, tickers: list[str], fields: list[str], start=None, end=None) -> DataFrame:
+
+def history_extract(history: DataFrame, tickers: list[str] | DataFrame, fields: list[str], start=None, end=None,
+                    max_tickers: int = 2_000_000) -> DataFrame:
     """Rows of the listed tickers and fields in [start, end], exact copies once, NaN as NULL.
 
-    The ticker, field and date filters reach the Parquet scan as pushed filters.
-    An empty list selects nothing.
+    The field and date filters reach the Parquet scan as pushed filters. Tickers
+    given as a list are pushed too; tickers given as a DataFrame (such as the
+    instrument table) are semi-joined, broadcast when their counted size allows,
+    so a long instrument list never travels through the driver. An empty list
+    selects nothing.
     """
-    d = history.where(F.col("ticker").isin(list(tickers)) & F.col("field").isin(list(fields)))
+    d = history.where(F.col("field").isin(list(fields)))
+    if isinstance(tickers, DataFrame):
+        d = d.join(sized_broadcast(tickers.select("ticker"), max_tickers), "ticker", "left_semi")
+    else:
+        d = d.where(F.col("ticker").isin(list(tickers)))
     if start is not None:
         d = d.where(F.col("ts") >= F.lit(start).cast("date"))
     if end is not None:
