@@ -32,6 +32,15 @@ def test_booster_laws(spark, data_dir):
     assert 0 < len(top) <= 10 and [r["rank"] for r in top] == list(range(1, len(top) + 1))
     nodes = recession.model_structure(spark, base)
     assert nodes.select("tree").distinct().count() == 100
+    by_split = recession.feature_importance(spark, base, kind="split").orderBy("rank").collect()
+    shares = [r["importance"] for r in by_split]
+    assert 0 < len(by_split) <= 10 and [r["rank"] for r in by_split] == list(range(1, len(by_split) + 1))
+    assert all(a >= b > 0 for a, b in zip(shares, shares[1:])) and sum(shares) <= 1.0 + 1e-12
+    counts = {r["feature"]: r["count"] for r in nodes.where(F.col("feature").isNotNull()).groupBy("feature").count()
+              .collect()}
+    want = sorted(((f, c / sum(counts.values())) for f, c in counts.items()), key=lambda t: (-t[1], t[0]))[:10]
+    assert [r["feature"] for r in by_split] == [f for f, _ in want]
+    assert all(abs(r["importance"] - v) < 1e-12 for r, (_, v) in zip(by_split, want))
 
 
 def test_nowcast_features_match_sql(spark, data_dir):
