@@ -8,7 +8,7 @@ by the tests.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tempora.sources.tables import read_raw
@@ -17,34 +17,34 @@ from tempora.sources.tables import read_raw
 TRAIN_CUT = "2024-12-31"
 
 
-_RANKS: dict[tuple[str, str], list[tuple[str, str, int]]] = {}
+_RANKS: dict[tuple, list[str]] = {}
 
 
-def _ranking(spark: SparkSession, base: str) -> list[tuple[str, str, int]]:
-    """(code, frequency, distinct observation dates) of every catalogued series with releases.
-
-    One aggregation job per session and base folder; the result has one row per
-    catalogued series, so it is small.
-    """
-    key = (spark.sparkContext.applicationId, str(base))
-    if key not in _RANKS:
-        cat = read_raw(spark, base, "series_catalog").select(
-            F.col("code").alias("series_id"), F.upper(F.trim("frequency")).alias("freq")).distinct()
-        counts = (read_raw(spark, base, "releases").groupBy("series_id")
-                  .agg(F.countDistinct("obs_date").alias("n")))
-        rows = cat.join(counts, "series_id").collect()
-        _RANKS[key] = sorted(((r["series_id"], r["freq"], int(r["n"])) for r in rows), key=lambda t: (-t[2], t[0]))
-    return _RANKS[key]
+def ranking(spark: SparkSession, base: str) -> DataFrame:
+    """(series_id, freq, n): every catalogued series with releases and its count of distinct observation dates."""
+    cat = read_raw(spark, base, "series_catalog").select(
+        F.col("code").alias("series_id"), F.upper(F.trim("frequency")).alias("freq")).distinct()
+    counts = (read_raw(spark, base, "releases").groupBy("series_id")
+              .agg(F.countDistinct("obs_date").alias("n")))
+    return cat.join(counts, "series_id")
 
 
 def ranked_codes(spark: SparkSession, base: str, frequency: str | None, k: int | None) -> list[str]:
-    """Catalogued codes of a frequency, by distinct observation dates (most first), then code."""
-    seen, out = set(), []
-    for code, freq, _ in _ranking(spark, base):
-        if (frequency is None or freq == frequency) and code not in seen:
-            seen.add(code)
-            out.append(code)
-    return out if k is None else out[:k]
+    """Catalogued codes of a frequency, by distinct observation dates (most first), then code.
+
+    With ``k`` set, the ranking is cut by a take-ordered in Spark and only k codes
+    reach the driver. Results are kept per session, base and arguments.
+    """
+    key = (spark.sparkContext.applicationId, str(base), frequency, k)
+    if key not in _RANKS:
+        r = ranking(spark, base)
+        if frequency is not None:
+            r = r.where(F.col("freq") == frequency)
+        r = r.groupBy("series_id").agg(F.max("n").alias("n")).orderBy(F.col("n").desc(), F.col("series_id"))
+        if k is not None:
+            r = r.limit(k)
+        _RANKS[key] = [row["series_id"] for row in r.collect()]
+    return list(_RANKS[key])
 
 
 def ranked_sql(frequency: str | None, k: int | None) -> str:
