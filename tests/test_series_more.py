@@ -25,3 +25,20 @@ def test_matches_sql(spark, data_dir, name, folder):
     base = data_dir / folder
     n = assert_same(fn(spark, str(base)), run_sql(base, sql), keys, tol=1e-9)
     assert n > 0
+
+
+def test_export_publishes_versions_without_overwriting(spark, tmp_path):
+    import datetime as dt
+
+    from tempora.sources.export import current_export, export_series_csv, read_series_csv
+    out = str(tmp_path / "export")
+    first = spark.createDataFrame([("a #1", dt.date(2020, 1, 31), 1.0), ("b", dt.date(2020, 2, 29), None)],
+                                  "series_id string, obs_date date, value double")
+    v1 = export_series_csv(spark, first, out)
+    assert current_export(spark, out) == v1
+    v2 = export_series_csv(spark, first.where("series_id = 'b'"), out)
+    assert current_export(spark, out) == v2 != v1
+    back = sorted(tuple(r) for r in read_series_csv(spark, v1).collect())
+    assert back == [("a #1", dt.date(2020, 1, 31), 1.0), ("b", dt.date(2020, 2, 29), None)]
+    assert [tuple(r) for r in read_series_csv(spark, current_export(spark, out)).collect()] == [
+        ("b", dt.date(2020, 2, 29), None)]
