@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tempora.operators import calendars
-from tempora.operators.windows import (carry_nonzero, change_flag, ewma, ordered, rolling_mean_col,
+from tempora.operators.windows import (alpha_of, carry_nonzero, change_flag, ewma, ewmas, ordered, rolling_mean_col,
                                       rolling_std_col)
 
 
@@ -96,8 +96,8 @@ def average_true_range(bars: DataFrame, keys, ts, span=15, out="atr", **cols) ->
 
 def starc_bands(bars: DataFrame, keys, ts, span=5, k=1.05, atr_span=15) -> DataFrame:
     """mid = EWMA of close; bands mid +/- k * ATR; position of the close inside them in percent."""
-    d = average_true_range(bars, keys, ts, span=atr_span)
-    d = ewma(d, keys, ts, "close", out="mid", span=span)
+    d = true_range(bars, keys, ts) if "tr" not in bars.columns else bars
+    d = ewmas(d, keys, ts, {"atr": ("tr", alpha_of(span=atr_span)), "mid": ("close", alpha_of(span=span))})
     d = (d.withColumn("upper", F.col("mid") + F.lit(k) * F.col("atr"))
          .withColumn("lower", F.col("mid") - F.lit(k) * F.col("atr"))
          .withColumn("width", F.col("upper") - F.col("lower")))
@@ -115,9 +115,8 @@ def band_hit_rate(bands: DataFrame, keys) -> DataFrame:
 
 def trend_signals(bars: DataFrame, keys, ts, spans=(30, 50, 200), close="close") -> DataFrame:
     """Long when the close is above its EWMA of each span, else Short; distance in percent of the close."""
-    d = bars
+    d = ewmas(bars, keys, ts, {f"_e{s}": (close, alpha_of(span=s)) for s in spans})
     for s in spans:
-        d = ewma(d, keys, ts, close, out=f"_e{s}", span=s)
         d = (d.withColumn(f"signal_{s}", F.when(F.col(close) > F.col(f"_e{s}"), "Long").otherwise("Short"))
              .withColumn(f"dist_{s}", F.try_divide(F.lit(100.0) * (F.col(close) - F.col(f"_e{s}")), F.col(close)))
              .drop(f"_e{s}"))

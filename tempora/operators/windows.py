@@ -131,6 +131,14 @@ def ewma(df: DataFrame, keys, ts, value, out="ewm", com=None, span=None, alpha=N
     return ewma_by_position(d, keys, "_pos", value, out, a).drop("_pos")
 
 
+def ewmas(df: DataFrame, keys, ts, specs: dict[str, tuple[str, float]]) -> DataFrame:
+    """Several EWMAs, ``{out: (value, alpha)}``, over one shared row position per key."""
+    d = df.withColumn("_pos", F.row_number().over(ordered(keys, ts)) - 1)
+    for out, (value, a) in specs.items():
+        d = ewma_by_position(d, keys, "_pos", value, out, a)
+    return d.drop("_pos")
+
+
 def ewma_by_position(df: DataFrame, keys, pos: str, value: str, out: str, a: float) -> DataFrame:
     """EWMA of ``value`` given a dense 0-based row position ``pos`` per key.
 
