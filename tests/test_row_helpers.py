@@ -85,3 +85,18 @@ def test_rate_spread_in_fractions(spark):
     df = spark.createDataFrame([(4.5, 1.25), (None, 1.0)], "long double, short double")
     got = [r[0] for r in df.select(rate_spread("long", "short")).collect()]
     assert abs(got[0] - 0.0325) < 1e-12 and got[1] is None
+
+
+def test_shared_position_ewmas_equal_separate_ones(spark):
+    vals = [1.0, None, 3.0, 2.5, None, None, 7.0, 4.0, 0.5, 2.0] * 30
+    rows = [("a", D(2020, 1, 1) + dt.timedelta(days=i), v) for i, v in enumerate(vals)]
+    rows += [("b", D(2020, 1, 1), None), ("b", D(2020, 1, 2), 5.0)]
+    df = frame(spark, rows)
+    both = wn.ewmas(df, K, "ts", {"e5": ("v", wn.alpha_of(span=5)), "e30": ("v", wn.alpha_of(span=30))})
+    one = wn.ewma(wn.ewma(df, K, "ts", "v", out="e5", span=5), K, "ts", "v", out="e30", span=30)
+    got, want = by_key(both, ["k", "ts", "e5", "e30"]), by_key(one, ["k", "ts", "e5", "e30"])
+    assert len(got) == len(want) == len(rows)
+    for g, w in zip(got, want):
+        assert g[:2] == w[:2]
+        for a, b in zip(g[2:], w[2:]):
+            assert (a is None and b is None) or abs(a - b) <= 1e-12 * max(1.0, abs(b))
