@@ -34,7 +34,7 @@ def rate_codes(spark, base) -> list[str]:
 
 
 def rates_panel(spark, base) -> DataFrame:
-    """Long (ts, name, value): the three rates as fractions and their spread on every panel business day."""
+    """Long (ts, name, value): the three rates as fractions on every panel business day."""
     codes = rate_codes(spark, base)
     names = dict(zip(codes, RATE_NAMES))
     obs = series.latest(spark, base).where(F.col("series_id").isin(codes))
@@ -42,20 +42,21 @@ def rates_panel(spark, base) -> DataFrame:
     named = bdays.withColumn("name", F.element_at(F.create_map(*[x for c in codes for x in (F.lit(c), F.lit(names[c]))]),
                                                   F.col("series_id")))
     cells = to_long(wide_panel(named, "name", "ts", "value", RATE_NAMES[:len(codes)]), "ts", "values", "name", "value")
-    filled = cal.forward_fill(cells, ["name"], "ts", ["value"]).withColumn("value", F.col("value") / 100.0)
-    spread = (filled.where(F.col("name").isin("rate_1", "rate_2"))
-              .groupBy("ts").agg((F.max(F.when(F.col("name") == "rate_1", F.col("value")))
-                                  - F.max(F.when(F.col("name") == "rate_2", F.col("value")))).alias("value"))
-              .withColumn("name", F.lit("spread")))
-    return filled.unionByName(spread)
+    return cal.forward_fill(cells, ["name"], "ts", ["value"]).withColumn("value", F.col("value") / 100.0)
 
 
 def recession_features(spark, base) -> DataFrame:
-    """(ts, recession, 100 change columns) on complete rows only."""
+    """(ts, recession, 100 change columns) on complete rows only.
+
+    The spread is rate_1 minus rate_2, both on the same panel dates, so its
+    change over k rows is the difference of the two rates' changes: those
+    columns are derived after the pivot rather than from a fourth series.
+    """
     panel = rates_panel(spark, base)
     diffs = difference_grid(panel, ["name"], "ts", ["value"], LAGS, name="d{k}").select(
         "ts", "name", *[f"d{k}" for k in LAGS])
-    wide = diffs.groupBy("ts").pivot("name", FEATURE_SERIES).agg(*[F.first(f"d{k}").alias(f"d{k}") for k in LAGS])
+    wide = diffs.groupBy("ts").pivot("name", RATE_NAMES).agg(*[F.first(f"d{k}").alias(f"d{k}") for k in LAGS])
+    wide = wide.withColumns({f"spread_d{k}": F.col(f"rate_1_d{k}") - F.col(f"rate_2_d{k}") for k in LAGS})
     dates = wide.select("ts")
     labels = label_intervals(dates, read_raw(spark, base, "recession_intervals"), "ts", "recession")
     return (wide.join(labels, "ts").select("ts", F.col("recession").cast("int").alias("recession"), *FEATURES)
