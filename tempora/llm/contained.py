@@ -93,7 +93,7 @@ class ItemIndex:
         for t, m in self.candidates(texts):
             by_text[t].append(m)
         for t, members in by_text.items():
-            own = _shingles(_lower(texts[int(t)].as_py()), self.n)
+            own = _shingles(_lower(texts[int(t)].as_py() or ""), self.n)
             for m in members:
                 item, shingles = self.items[m]
                 if (shared := len(shingles & own)) >= self.threshold * len(shingles):
