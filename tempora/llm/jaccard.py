@@ -32,8 +32,10 @@ _PART = 1 << 16
 CLASSES = 16
 #: An n-gram counted this often is spread over tasks; it surely occurs in several texts.
 FREQUENT = 20000
+#: Size of the bitmap that keeps unneeded texts from moving.
+BITS = 1 << 21
 #: Rounds that compare each group of candidates with one of its texts, before all pairs left are compared.
-STAR_ROUNDS = 6
+STAR_ROUNDS = 2
 
 
 def grams(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -140,7 +142,7 @@ def _classes(n: int):
                 place = text[kept] * CLASSES + (found[kept] >> np.uint64(60)).astype(np.int64)
                 counts = np.bincount(place, minlength=(b - a) * CLASSES).reshape(-1, CLASSES)
                 yield pa.RecordBatch.from_arrays([*(batch.column(k)[a:b] for k in range(3)), pa.array(counts.sum(axis=1), pa.int64()),
-                                                  pa.array(list(counts.astype(np.int32)), pa.list_(pa.int32()))], ["key", "body", "grams", "size", "classes"])
+                                                  pa.array(list(counts.astype(np.int32)), pa.list_(pa.int32()))], ["key", "body", "shared", "size", "classes"])
     return run
 
 
@@ -158,6 +160,25 @@ def _enough_shared(percent: int, x: str, y: str) -> Column:
     return 100 * shared >= percent * (added(F.col(x)) + added(F.col(y)) - shared)
 
 
+def _likely(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``texts`` without most of those whose key is not wanted, by a bitmap of fixed size.
+
+    It only saves moving texts that a join would drop anyway; with very many wanted keys it lets all pass.
+    """
+    bit = F.pmod(F.xxhash64("key"), F.lit(BITS))
+    found = wanted.select(bit.alias("bit")).groupBy(F.floor(F.col("bit") / 32).alias("place")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(bit % 32 as int))")).alias("bits")).collect()
+    bitmap = np.zeros(BITS // 32, np.uint32)
+    bitmap[[r["place"] for r in found]] = [r["bits"] for r in found]
+
+    def passing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch.column(2).to_numpy()
+            yield batch.filter(pa.array((bitmap[at // 32] >> (at % 32).astype(np.uint32) & 1).astype(bool)))
+
+    return texts.select("key", "body", bit.alias("bit")).mapInArrow(passing, "key binary, body string, bit bigint").drop("bit")
+
+
 def near_duplicates(docs: DataFrame, percent: int = 75, n: int = 5, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Per row: its id, ``n_shingles`` (set size), ``component_id``, ``text_key`` and the ``component``'s smallest key.
 
@@ -181,21 +202,21 @@ def near_duplicates(docs: DataFrame, percent: int = 75, n: int = 5, doc_id: str
     prefixes = texts.mapInArrow(_prefixes(n, percent, levels, frequent), "key binary, gram bigint, place int, spread int")
 
     shared = prefixes.withColumn("rows", F.count("*").over(Window.partitionBy("gram", "spread"))).where("rows > 1 or spread > 0")
-    shared = shared.groupBy("key").agg(F.collect_list(F.struct("gram", "place", "rows")).alias("grams"))
-    marked = written(texts.join(shared, "key").select("key", "body", "grams").mapInArrow(
-        _classes(n), "key binary, body string, grams array<struct<gram:bigint,place:int,rows:bigint>>, size bigint, classes array<int>"), "candidates")
+    shared = shared.groupBy("key").agg(F.struct(F.collect_list(F.struct("gram", "place")).alias("grams"), F.sum("rows").alias("rows")).alias("shared"))
+    marked = written(texts.join(shared, "key").select("key", "body", "shared").mapInArrow(
+        _classes(n), "key binary, body string, shared struct<grams:array<struct<gram:bigint,place:int>>,rows:bigint>, size bigint, classes array<int>"), "candidates")
 
     def compared(pairs: DataFrame) -> DataFrame:
-        side = lambda k: marked.select(F.col("key").alias(k), F.col("body").alias(f"text_{k}"))
         for k in ("a", "b"):
             pairs = pairs.join(marked.select(F.col("key").alias(k), F.col("classes").alias(f"classes_{k}")), k)
-        pairs = pairs.where(_enough_shared(percent, "classes_a", "classes_b")).select("a", "b")
+        pairs = written(pairs.where(_enough_shared(percent, "classes_a", "classes_b")).select("a", "b"), "pairs")
+        bodies = _likely(marked.select("key", "body"), pairs.select(F.explode(F.array("a", "b")).alias("key")))
+        side = lambda k: bodies.select(F.col("key").alias(k), F.col("body").alias(f"text_{k}"))
         both = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b")
         return written(both.mapInArrow(_compared(n, percent), "a binary, b binary, linked boolean"), "links")
 
     # A text whose rare n-grams many others have is the likely original of its copies: the best one to compare with.
-    typical = F.aggregate("grams", F.lit(0).cast("long"), lambda s, g: s + g["rows"]) / F.col("size")
-    groups = marked.select("key", "size", typical.alias("typical"), F.inline("grams")).drop("rows")
+    groups = marked.select("key", "size", (F.col("shared.rows") / F.col("size")).alias("typical"), F.inline("shared.grams"))
     size, turn = marked.count(), 0
     done = found = None
     while True:
