@@ -33,6 +33,10 @@ def adf_test(df: DataFrame, keys: list[str], ts: str, value: str) -> DataFrame:
     if top is None:
         return df.sparkSession.createDataFrame([], _schema(df, keys))
     w = Window.partitionBy(*keys).orderBy(ts)
+    # The statistic doesn't depend on level and scale, but sums of squares of large levels lose the changes.
+    each = Window.partitionBy(*keys)
+    spread = F.stddev_pop(value).over(each)
+    d = d.withColumn(value, (F.col(value) - F.avg(value).over(each)) / F.when(spread > 0, spread).otherwise(1.0))
     d = (d.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(*keys)))
          .withColumn("_r", F.row_number().over(w))
          .withColumn("_maxlag", F.floor(F.lit(12.0) * F.pow(F.col("_n") / 100.0, 0.25)).cast("int"))

@@ -47,6 +47,17 @@ def date_spine(bounds: DataFrame, keys: list[str], lo: str, hi: str, freq: str,
     return bounds.select(*keys, F.explode(_spine(F.col(lo), F.col(hi), freq)).alias(ts))
 
 
+def fill_gaps(df: DataFrame, keys: list[str], ts: str, value: str, freq: str) -> DataFrame:
+    """``df`` with a row of NULL value for every bucket missing between two rows of a key.
+
+    Each row adds the buckets up to the next one, so the input is read once and nothing is joined.
+    """
+    following = df.withColumn("_next", F.lead(ts).over(Window.partitionBy(*keys).orderBy(ts)))
+    labels = F.filter(_spine(F.col(ts), F.coalesce("_next", ts), freq), lambda d: (d == F.col(ts)) | (d < F.col("_next")))
+    out = following.select(*keys, F.explode(labels).alias("_label"), ts, value)
+    return out.select(*keys, F.col("_label").alias(ts), F.when(F.col("_label") == F.col(ts), F.col(value)).alias(value))
+
+
 def resample(df: DataFrame, keys: list[str], ts: str, value: str, freq: str, how: str,
              out_ts: str = "ts") -> DataFrame:
     """Bucket each key's rows by ``freq`` and aggregate with ``how``.
@@ -65,9 +76,7 @@ def resample(df: DataFrame, keys: list[str], ts: str, value: str, freq: str, how
     else:
         raise ValueError(f"unknown aggregate {how!r}")
     buckets = df.groupBy(*keys, label.alias(out_ts)).agg(agg.alias(value))
-    bounds = buckets.groupBy(*keys).agg(F.min(out_ts).alias("_lo"), F.max(out_ts).alias("_hi"))
-    spine = date_spine(bounds, keys, "_lo", "_hi", freq, out_ts)
-    out = spine.join(buckets, [*keys, out_ts], "left")
+    out = fill_gaps(buckets.where(F.col(out_ts).isNotNull()), keys, out_ts, value, freq)
     if how == "sum":
         out = out.withColumn(value, F.coalesce(F.col(value), F.lit(0.0)))
     return out.select(*keys, out_ts, value)
@@ -124,10 +133,8 @@ def upsample_monthly(df: DataFrame, keys: list[str], ts: str, value: str, out_ts
 
 def fill_calendar(df: DataFrame, keys: list[str], ts: str, value: str) -> DataFrame:
     """A row for every calendar day between each key's first and last ts, forward filled."""
-    bounds = df.groupBy(*keys).agg(F.min(ts).alias("_lo"), F.max(ts).alias("_hi"))
-    spine = date_spine(bounds, keys, "_lo", "_hi", "day", ts)
-    out = spine.join(df.select(*keys, ts, value), [*keys, ts], "left")
-    return forward_fill(out, keys, ts, [value])
+    days = fill_gaps(df.where(F.col(ts).isNotNull()).select(*keys, ts, value), keys, ts, value, "day")
+    return forward_fill(days, keys, ts, [value])
 
 
 def shift_month_start(df: DataFrame, ts: str, out: str = "shifted") -> DataFrame:

@@ -8,10 +8,12 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
+import numpy as np
+from pyspark import SparkContext
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -108,26 +110,37 @@ def r2(pred: DataFrame, label: str, prediction: str = "prediction") -> float:
     return 1.0 - row["sse"] / row["sst"]
 
 
+def first_trees(model: RandomForestRegressionModel, k: int) -> RandomForestRegressionModel:
+    """The forest made of the model's first ``k`` trees."""
+    context, whole = SparkContext._active_spark_context, model._java_obj
+    kinds = context._jvm.org.apache.spark.ml.regression
+    part, trees = context._gateway.new_array(kinds.DecisionTreeRegressionModel, k), whole.trees()
+    for i in range(k):
+        part[i] = trees[i]
+    return RandomForestRegressionModel(kinds.RandomForestRegressionModel(whole.uid(), part, whole.numFeatures()))
+
+
 def grid_search_forest(df: DataFrame, ts: str, label: str, trees=(10, 25, 50, 100, 500),
                        min_leaf=(1, 5, 10, 25, 50, 100), k: int = 10, parallelism: int = 8):
     """Mean R^2 over expanding folds for each forest setting; [(setting, mean_r2)] in grid order.
 
-    The fold frames are cached once; fits run as concurrent Spark jobs from a
-    small thread pool, so the cluster works on several settings at a time.
+    Trees of a forest don't depend on each other, so one forest per leaf size and fold
+    has the smaller ones in it: their predictions are the means of its first trees. Fits run as
+    concurrent Spark jobs from a small thread pool over fold frames cached once.
     """
     folds = [(j, tr.cache(), te.cache()) for j, tr, te in expanding_fold_frames(df, ts, k)]
     grid = [(t, m) for t in trees for m in min_leaf]
 
-    def score(setting):
-        t, m = setting
-        vals = []
-        for _, tr, te in folds:
-            model = forest(label, t, m).fit(tr)
-            vals.append(r2(model.transform(te), label))
-        return sum(vals) / len(vals) if vals else float("nan")
+    def score(task):
+        m, (_, tr, te) = task
+        model = forest(label, max(trees), m).fit(tr)
+        return [r2(first_trees(model, t).transform(te), label) for t in trees]
 
+    tasks = [(m, fold) for m in min_leaf for fold in folds]
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        scores = list(pool.map(score, grid))
+        found = np.array(list(pool.map(score, tasks))).reshape(len(min_leaf), len(folds), len(trees))
+    means = found.mean(axis=1) if folds else np.full((len(min_leaf), len(trees)), np.nan)
+    scores = [float(means[i, j]) for j in range(len(trees)) for i in range(len(min_leaf))]
     for _, tr, te in folds:
         tr.unpersist()
         te.unpersist()

@@ -10,6 +10,7 @@ filled; target features come from the target lagged one row.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from tempora.operators import reshape as rs
 from tempora.operators import windows as wn
 from tempora.plans import params, series
 from tempora.session import ensure_checkpoint_dir
-from tempora.sources.tables import read_raw
+from tempora.sources.tables import read_raw, table_stamp
 
 N_INDICATORS = 4
 TRAIN_FRACTION = 0.75
@@ -81,18 +82,20 @@ def _split_labelled(spark, base):
     return lab, score, names
 
 
-_GRID: dict[tuple[str, str], list] = {}
+_GRID: dict[tuple[str, ...], list] = {}
+_SEARCH = Lock()
 
 
 def grid_search(spark, base) -> DataFrame:
     """Mean R^2 of each forest setting over ten expanding folds of the training rows.
 
-    The 300 fits run once per session and base; later calls reuse the scores.
+    The search runs once per session and state of the tables, also when several jobs ask for it at once.
     """
-    key = (spark.sparkContext.applicationId, str(base))
-    if key not in _GRID:
-        lab, _, _ = _split_labelled(spark, base)
-        _GRID[key] = md.grid_search_forest(lab.where(F.col("split") == "train"), "ts", "target")
+    key = (spark.sparkContext.applicationId, str(base), table_stamp(spark, base, "releases"), table_stamp(spark, base, "series_catalog"))
+    with _SEARCH:
+        if key not in _GRID:
+            lab, _, _ = _split_labelled(spark, base)
+            _GRID[key] = md.grid_search_forest(lab.where(F.col("split") == "train"), "ts", "target")
     res = _GRID[key]
     best = max(range(len(res)), key=lambda i: (res[i][1] if res[i][1] == res[i][1] else float("-inf"), -i))
     return spark.createDataFrame([(s, float(v), i == best) for i, (s, v) in enumerate(res)],

@@ -2,7 +2,7 @@
 
 The three busiest catalogued series stand in for the overnight, bill and
 bond rates. They are put on one business-day calendar, forward filled, turned
-from percent to fraction, joined by the spread of the first two, and
+from percent to fraction, joined by the spread of the last over the second, and
 differenced over 5 to 125 rows: 100 feature columns labelled 1 inside any
 dated contraction.
 """
@@ -20,7 +20,7 @@ from tempora.operators.reshape import to_long, top_k, wide_panel
 from tempora.operators.windows import difference_grid
 from tempora.plans import params, series
 from tempora.session import ensure_checkpoint_dir, fresh_path
-from tempora.sources.tables import read_raw
+from tempora.sources.tables import read_raw, table_stamp
 
 RATE_NAMES = ["rate_1", "rate_2", "rate_3"]
 FEATURE_SERIES = RATE_NAMES + ["spread"]
@@ -48,7 +48,7 @@ def rates_panel(spark, base) -> DataFrame:
 def recession_features(spark, base) -> DataFrame:
     """(ts, recession, 100 change columns) on complete rows only.
 
-    The spread is rate_1 minus rate_2, both on the same panel dates, so its
+    The spread is the bond rate minus the bill rate (rate_3 minus rate_2), both on the same panel dates, so its
     change over k rows is the difference of the two rates' changes: those
     columns are derived after the pivot rather than from a fourth series.
     """
@@ -56,14 +56,14 @@ def recession_features(spark, base) -> DataFrame:
     diffs = difference_grid(panel, ["name"], "ts", ["value"], LAGS, name="d{k}").select(
         "ts", "name", *[f"d{k}" for k in LAGS])
     wide = diffs.groupBy("ts").pivot("name", RATE_NAMES).agg(*[F.first(f"d{k}").alias(f"d{k}") for k in LAGS])
-    wide = wide.withColumns({f"spread_d{k}": F.col(f"rate_1_d{k}") - F.col(f"rate_2_d{k}") for k in LAGS})
+    wide = wide.withColumns({f"spread_d{k}": F.col(f"rate_3_d{k}") - F.col(f"rate_2_d{k}") for k in LAGS})
     dates = wide.select("ts")
     labels = label_intervals(dates, read_raw(spark, base, "recession_intervals"), "ts", "recession")
     return (wide.join(labels, "ts").select("ts", F.col("recession").cast("int").alias("recession"), *FEATURES)
             .na.drop())
 
 
-_FITTED: dict[tuple[str, str], str] = {}
+_FITTED: dict[tuple[str, ...], str] = {}
 
 
 def fitted_model(spark, base):
@@ -75,7 +75,7 @@ def fitted_model(spark, base):
     # Cut the lineage before boosting, which scans the training rows once per round.
     feats = md.assemble(feats, FEATURES).checkpoint()
     test = feats.where(F.col("split") == "test")
-    key = (spark.sparkContext.applicationId, str(base))
+    key = (spark.sparkContext.applicationId, str(base), *(table_stamp(spark, base, t) for t in ("releases", "series_catalog", "recession_intervals")))
     if key in _FITTED:
         return GBTClassificationModel.load(_FITTED[key]), test, _FITTED[key]
     model = md.boosted_classifier("recession").fit(feats.where(F.col("split") == "train"))

@@ -26,7 +26,7 @@ grid AS (SELECT d.ts, n.name FROM (SELECT DISTINCT ts FROM cal) d, (SELECT name
 f AS (SELECT g.name, g.ts, last_value(c.value IGNORE NULLS) OVER (PARTITION BY g.name ORDER BY g.ts
              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) / 100.0 AS v
       FROM grid g LEFT JOIN cal c USING (ts, name)),
-sp AS (SELECT ts, max(v) FILTER (WHERE name = 'rate_1') - max(v) FILTER (WHERE name = 'rate_2') AS v FROM f GROUP BY ts),
+sp AS (SELECT ts, max(v) FILTER (WHERE name = 'rate_3') - max(v) FILTER (WHERE name = 'rate_2') AS v FROM f GROUP BY ts),
 allv AS (SELECT name, ts, v FROM f UNION ALL SELECT 'spread', ts, v FROM sp),
 d AS (SELECT name, ts, {_DIFFS} FROM allv WINDOW w AS (PARTITION BY name ORDER BY ts)),
 wide AS (SELECT ts, {_WIDE} FROM d GROUP BY ts),

@@ -57,6 +57,13 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
+def table_stamp(spark: SparkSession, base: str, name: str) -> str:
+    """Files, sizes and change times of a table; differs once the table was written anew."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(base, name))
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(path)
+    return ",".join(sorted(f"{f.getPath().getName()}:{f.getLen()}:{f.getModificationTime()}" for f in files))
+
+
 def read_raw(spark: SparkSession, base: str, name: str) -> DataFrame:
     """The table exactly as landed, read with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base, name))
