@@ -117,7 +117,9 @@ def first_trees(model: RandomForestRegressionModel, k: int) -> RandomForestRegre
     part, trees = context._gateway.new_array(kinds.DecisionTreeRegressionModel, k), whole.trees()
     for i in range(k):
         part[i] = trees[i]
-    return RandomForestRegressionModel(kinds.RandomForestRegressionModel(whole.uid(), part, whole.numFeatures()))
+    forest_of = kinds.RandomForestRegressionModel(whole.uid(), part, whole.numFeatures())
+    forest_of.set(forest_of.numTrees(), k)  # the sum of the trees is divided by this
+    return RandomForestRegressionModel(forest_of)
 
 
 def grid_search_forest(df: DataFrame, ts: str, label: str, trees=(10, 25, 50, 100, 500),

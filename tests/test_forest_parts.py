@@ -1,0 +1,16 @@
+"""A forest cut to all of its trees, and to some, predicts what these trees do."""
+
+from __future__ import annotations
+
+import pytest
+
+from tempora.operators import models as md
+
+
+def test_first_trees_predict_their_mean(spark):
+    rows = md.assemble(spark.createDataFrame([(float(i % 7), float(i), float(i * i)) for i in range(40)], "a double, b double, y double"), ["a", "b"])
+    model = md.forest("y", 6, 2).fit(rows)
+    predicted = lambda m: [r["prediction"] for r in m.transform(rows).orderBy("b").collect()]
+    assert predicted(md.first_trees(model, 6)) == pytest.approx(predicted(model))
+    each = [[t.predict(r["features"]) for r in rows.orderBy("b").collect()] for t in model.trees[:2]]
+    assert predicted(md.first_trees(model, 2)) == pytest.approx([sum(x) / 2 for x in zip(*each)])
