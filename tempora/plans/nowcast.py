@@ -10,17 +10,19 @@ filled; target features come from the target lagged one row.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from math import isnan
 from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tempora.operators import calendars as cal
+from tempora.operators import forests as fo
 from tempora.operators import models as md
 from tempora.operators import reshape as rs
 from tempora.operators import windows as wn
 from tempora.plans import params, series
-from tempora.session import ensure_checkpoint_dir
+from tempora.session import ensure_checkpoint_dir, fresh_path
 from tempora.sources.tables import read_raw, table_stamp
 
 N_INDICATORS = 4
@@ -82,23 +84,27 @@ def _split_labelled(spark, base):
     return lab, score, names
 
 
-_GRID: dict[tuple[str, ...], list] = {}
+TREES = (10, 25, 50, 100, 500)
+MIN_LEAF = (1, 5, 10, 25, 50, 100)
+_GRID: dict[tuple[str, ...], dict] = {}
 _SEARCH = Lock()
 
 
 def grid_search(spark, base) -> DataFrame:
     """Mean R^2 of each forest setting over ten expanding folds of the training rows.
 
-    The search runs once per session and state of the tables, also when several jobs ask for it at once.
+    The search runs once per session and state of the tables, also when several jobs ask for it at once. Settings
+    without a score, for want of rows or of spread in them, come after all others; ties go to the first in order.
     """
     key = (spark.sparkContext.applicationId, str(base), table_stamp(spark, base, "releases"), table_stamp(spark, base, "series_catalog"))
     with _SEARCH:
         if key not in _GRID:
             lab, _, _ = _split_labelled(spark, base)
-            _GRID[key] = md.grid_search_forest(lab.where(F.col("split") == "train"), "ts", "target")
-    res = _GRID[key]
-    best = max(range(len(res)), key=lambda i: (res[i][1] if res[i][1] == res[i][1] else float("-inf"), -i))
-    return spark.createDataFrame([(s, float(v), i == best) for i, (s, v) in enumerate(res)],
+            scores = fo.forest_scores(lab.where(F.col("split") == "train"), "ts", "target", TREES, MIN_LEAF)
+            _GRID[key] = {(r["trees"], r["min_leaf"]): r["mean_r2"] for r in scores.collect()}
+    scores = [(t, m, _GRID[key].get((t, m), float("nan"))) for t in TREES for m in MIN_LEAF]
+    best = max(scores, key=lambda s: float("-inf") if isnan(s[2]) else s[2])
+    return spark.createDataFrame([(f"trees={s[0]},min_leaf={s[1]}", s[2], s is best) for s in scores],
                                  "setting string, mean_r2 double, best boolean")
 
 
@@ -127,9 +133,13 @@ def fit_boosted_regressor(spark, base):
     return _predictions(model, lab)
 
 
-def nowcast(spark, base):
-    """Forest (grid-searched) and booster predictions for labelled and newest unlabelled months."""
-    lab, score, _ = _split_labelled(spark, base)
+def nowcast(spark, base, reports: str | None = None):
+    """Forest (grid-searched) and booster predictions for labelled and newest unlabelled months.
+
+    Below ``reports``, a new folder by default, ``errors`` gets the RMSE per model and split and ``importances``
+    each model's features by importance.
+    """
+    lab, score, names = _split_labelled(spark, base)
     train = lab.where(F.col("split") == "train")
     trees, leaf = _best_setting(spark, base)
     rows = lab.unionByName(score, allowMissingColumns=True)
@@ -137,11 +147,14 @@ def nowcast(spark, base):
         rf = pool.submit(lambda: md.forest("target", trees, leaf).fit(train))
         gb = pool.submit(lambda: md.boosted_regressor("target").fit(train))
         models = {"forest": rf.result(), "boosted": gb.result()}
-    out = None
-    for name, m in models.items():
-        p = _predictions(m, rows, name)
-        out = p if out is None else out.unionByName(p)
-    return out.select("ts", "model", "split", "actual", "predicted")
+    out = _predictions(models["forest"], rows, "forest").unionByName(_predictions(models["boosted"], rows, "boosted"))
+    out = out.select("ts", "model", "split", "actual", "predicted").checkpoint()
+    _, xs = codes(spark, base)
+    ranked = [(name, *row) for name, m in models.items() for row in md.top_features(m.featureImportances, xs + names[len(xs):], len(names))]
+    reports = reports or fresh_path(spark, "nowcast_reports")
+    nowcast_rmse(out).write.parquet(f"{reports}/errors")
+    spark.createDataFrame(ranked, "model string, feature string, importance double, rank int").write.parquet(f"{reports}/importances")
+    return out
 
 
 def nowcast_rmse(predictions: DataFrame) -> DataFrame:
