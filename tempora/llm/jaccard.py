@@ -203,15 +203,18 @@ def near_duplicates(docs: DataFrame, percent: int = 75, n: int = 5, doc_id: str
 
     shared = prefixes.withColumn("rows", F.count("*").over(Window.partitionBy("gram", "spread"))).where("rows > 1 or spread > 0")
     shared = shared.groupBy("key").agg(F.struct(F.collect_list(F.struct("gram", "place")).alias("grams"), F.sum("rows").alias("rows")).alias("shared"))
+    # In a step of its own, so that the n-grams' shuffle files are gone before the texts move.
+    shared = written(shared, "shared")
     marked = written(texts.join(shared, "key").select("key", "body", "shared").mapInArrow(
         _classes(n), "key binary, body string, shared struct<grams:array<struct<gram:bigint,place:int>>,rows:bigint>, size bigint, classes array<int>"), "candidates")
 
     def compared(pairs: DataFrame) -> DataFrame:
+        # Pairs and texts both grow with the input: merge joins at every size, never a broadcast of either.
         for k in ("a", "b"):
-            pairs = pairs.join(marked.select(F.col("key").alias(k), F.col("classes").alias(f"classes_{k}")), k)
+            pairs = pairs.join(marked.select(F.col("key").alias(k), F.col("classes").alias(f"classes_{k}")).hint("merge"), k)
         pairs = written(pairs.where(_enough_shared(percent, "classes_a", "classes_b")).select("a", "b"), "pairs")
         bodies = _likely(marked.select("key", "body"), pairs.select(F.explode(F.array("a", "b")).alias("key")))
-        side = lambda k: bodies.select(F.col("key").alias(k), F.col("body").alias(f"text_{k}"))
+        side = lambda k: bodies.select(F.col("key").alias(k), F.col("body").alias(f"text_{k}")).hint("merge")
         both = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b")
         return written(both.mapInArrow(_compared(n, percent), "a binary, b binary, linked boolean"), "links")
 
