@@ -12,11 +12,12 @@ def wide_panel(df: DataFrame, name: str, ts: str, value: str, codes: list[str],
 
     A pivot with the value list given, so Spark needs no extra pass to find
     names. Every listed code is a map key, NULL where the series has no value.
+    A row with a NULL value adds its date and hides no other value.
     """
     sel = df.where(F.col(name).isin(codes))
     if not codes:
         return sel.select(ts).distinct().withColumn(out, F.create_map().cast("map<string,double>"))
-    piv = sel.groupBy(ts).pivot(name, codes).agg(F.first(value))
+    piv = sel.groupBy(ts).pivot(name, codes).agg(F.first(value, ignorenulls=True))
     entries = []
     for c in codes:
         entries += [F.lit(c), F.col(f"`{c}`").cast("double")]

@@ -2,8 +2,8 @@
 
 y(t) = k t + m + sum_j delta_j (t - s_j)+ + yearly Fourier terms. Changepoints
 s_j sit at evenly spaced row positions within the first 80% of each key's
-history. Design columns are Spark expressions; one Gram aggregation per key
-feeds a ridge solve (a Gaussian stand-in for the Laplace prior on delta) in
+history. Design columns are Spark expressions; their cross products, summed per
+batch and key, feed a ridge solve (a Gaussian stand-in for the Laplace prior on delta) in
 ``applyInPandas``; scoring is a join of coefficients and a dot product.
 Intervals are residual based: yhat +/- z * residual deviation.
 """
@@ -11,6 +11,7 @@ Intervals are residual based: yhat +/- z * residual deviation.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tempora.operators.linalg import gram, ols_from_gram, unpack
+from tempora.operators.linalg import ols_from_gram
 
 YEAR_DAYS = 365.25
 WEEK_DAYS = 7.0
@@ -41,49 +42,57 @@ def fit_trend_season(hist: DataFrame, keys: list[str], ts: str, y: str, n_change
                      cp_range: float = 0.8, yearly_order: int = 10, weekly_order: int = 0,
                      prior_scale: float = 0.05, width: float = 0.8) -> tuple[DataFrame, DataFrame]:
     """(model table, scored history). The model table has one row per key: start, span, scale,
-    changepoint times and dates, coefficients and residual deviation."""
+    changepoint times and dates, coefficients and residual deviation. A key with one or two rows gets their mean."""
     w = Window.partitionBy(*keys).orderBy(ts)
     whole = Window.partitionBy(*keys)
     d = (hist.withColumn("_pos", F.row_number().over(w) - 1)
          .withColumn("_n", F.count(F.lit(1)).over(whole))
          .withColumn("_t0", F.min(ts).over(whole))
          .withColumn("_span", F.greatest(F.datediff(F.max(ts).over(whole), F.min(ts).over(whole)), F.lit(1)))
-         .withColumn("_scale", F.max(F.abs(F.col(y))).over(whole)))
+         .withColumn("_scale", F.coalesce(F.nullif(F.max(F.abs(F.col(y))).over(whole), F.lit(0.0)), F.lit(1.0))))
     # Changepoints: row positions round(j (m - 1) / C), j = 1..C, m = rows in the first cp_range of history.
-    m_rows = F.floor(F.col("_n") * F.lit(cp_range)).cast("int")
+    m_rows = F.greatest(F.floor(F.col("_n") * F.lit(cp_range)).cast("int"), F.lit(1))
     d = d.withColumn("_m", m_rows)
-    cps = (d.where(F.col("_m") >= 2)
-           .withColumn("_j", F.explode(F.sequence(F.lit(1), F.lit(n_changepoints))))
+    cps = (d.withColumn("_j", F.explode(F.sequence(F.lit(1), F.lit(n_changepoints))))
            .where(F.col("_pos") == F.round(F.col("_j") * (F.col("_m") - 1) / F.lit(float(n_changepoints))).cast("int"))
            .groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("_j", F.col(ts).alias("d")))).alias("_cps")))
     d = d.join(cps, list(keys), "inner")
     model_rows = d.select(*keys, "_t0", "_span", "_scale", "_cps").dropDuplicates(list(keys))
     feats = design_columns(d, ts, n_changepoints, yearly_order, weekly_order)
-    scaled = d.withColumn("_ys", F.col(y) / F.col("_scale"))
-    for name, expr in feats.items():
-        scaled = scaled.withColumn(name, expr)
-    names = list(feats)
-    sums = gram(scaled, list(keys), names, ["_ys"])
-    p = len(names)
+    names, p = list(feats), len(feats)
+    scaled = d.select(*keys, F.array(*feats.values()).alias("_x"), (F.col(y) / F.col("_scale")).alias("_ys")).where("_ys is not null")
     hinge = [i for i, nm in enumerate(names) if nm.startswith("_h")]
     key_types = ", ".join(f"{k} {hist.schema[k].dataType.simpleString()}" for k in keys)
 
+    def cross_products(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Each batch's part of [X y]'[X y] per key, so that long histories are summed where they lie."""
+        for batch in batches:
+            parts = []
+            for key, rows in batch.groupby(list(keys), dropna=False):
+                m = np.column_stack([np.stack(rows["_x"]), rows["_ys"]])
+                parts.append((*key, len(m), (m.T @ m).ravel()))
+            yield pd.DataFrame(parts, columns=[*keys, "n", "products"])
+
     def solve(pdf: pd.DataFrame) -> pd.DataFrame:
         out = []
-        for _, r in pdf.iterrows():
-            g = unpack(r["upper"], p + 1)
-            n = int(r["n"])
+        for key, parts in pdf.groupby(list(keys), dropna=False):
+            g, n = np.stack(parts["products"]).sum(axis=0).reshape(p + 1, p + 1), int(parts["n"].sum())
             reg = np.full(p, 1e-8 * n)
             reg[hinge] = n * (1.0 / (2.0 * prior_scale ** 2)) * 1e-4
             g2 = g.copy()
             g2[:p, :p] += np.diag(reg)
-            b, ete, _ = ols_from_gram(g2, p, n)
             xtx, xty, yty = g[:p, :p], g[:p, p:], g[p:, p:]
+            if n < 3:
+                b = np.zeros((p, 1))
+                b[0] = xty[0] / n
+            else:
+                b, _, _ = ols_from_gram(g2, p, n)
             sse = float((yty - 2 * b.T @ xty + b.T @ xtx @ b)[0, 0])
             sd = math.sqrt(max(sse, 0.0) / max(n - 1, 1))
-            out.append(tuple(r[k] for k in keys) + ([float(v) for v in b[:, 0]], sd))
+            out.append((*key, [float(v) for v in b[:, 0]], sd))
         return pd.DataFrame(out, columns=[*keys, "beta", "resid_sd"])
 
+    sums = scaled.mapInPandas(cross_products, f"{key_types}, n long, products array<double>")
     coefs = sums.groupBy(*keys).applyInPandas(solve, f"{key_types}, beta array<double>, resid_sd double")
     model = model_rows.join(coefs, list(keys))
     return model, d.select(*keys, ts, y)
@@ -133,7 +142,3 @@ def changepoint_deltas(model: DataFrame, keys: list[str], n_cp: int = 25) -> Dat
     return model.select(*keys, F.posexplode("_cps").alias("_i", "_cp"), "beta", "_scale", "_span").select(
         *keys, (F.col("_i") + 1).cast("int").alias("changepoint"), F.col("_cp.d").alias("ts"),
         (F.col("beta")[F.col("_i") + 2] * per_day).alias("delta"))
-
-
-def base_slope(model: DataFrame, keys: list[str]) -> DataFrame:
-    return model.select(*keys, (F.col("beta")[1] * F.col("_scale") / F.col("_span")).alias("slope"))

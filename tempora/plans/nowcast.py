@@ -219,7 +219,7 @@ def level_change_features(spark, base) -> DataFrame:
     feats = feats.select("ts", F.col("_f.name").alias("name"), F.col("_f.value").alias("value"))
     names = [f"{c}{s}" for c in codes for s in ("_c", "_mean3", "_mean6")]
     union_months = monthly.select("ts").unionByName(q_months.select("ts")).distinct()
-    grid = rs.to_long(rs.wide_panel(feats.unionByName(union_months.select("ts", F.lit(None).cast("string").alias("name"),
+    grid = rs.to_long(rs.wide_panel(feats.unionByName(union_months.select("ts", F.lit(names[0]).alias("name"),
                                                                           F.lit(None).cast("double").alias("value"))),
                                     "name", "ts", "value", names), "ts", "values", "name", "value")
     filled = cal.forward_fill(grid, ["name"], "ts", ["value"])

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tempora.sources.tables import read_raw
+from tempora.sources.tables import read_raw, table_stamp
 
 # Training cut used by the scaling jobs.
 TRAIN_CUT = "2024-12-31"
@@ -33,9 +33,10 @@ def ranked_codes(spark: SparkSession, base: str, frequency: str | None, k: int |
     """Catalogued codes of a frequency, by distinct observation dates (most first), then code.
 
     With ``k`` set, the ranking is cut by a take-ordered in Spark and only k codes
-    reach the driver. Results are kept per session, base and arguments.
+    reach the driver. Results are kept per session, state of the tables and arguments.
     """
-    key = (spark.sparkContext.applicationId, str(base), frequency, k)
+    key = (spark.sparkContext.applicationId, str(base), frequency, k, table_stamp(spark, base, "releases"),
+           table_stamp(spark, base, "series_catalog"))
     if key not in _RANKS:
         r = ranking(spark, base)
         if frequency is not None:
@@ -74,13 +75,6 @@ def monthly_codes(spark, base, k: int | None = None) -> list[str]:
     return ranked_codes(spark, base, "M", k)
 
 
-def close_tickers(spark, base) -> list[str]:
-    """Every ticker with closing prices in the terminal history, sorted."""
-    rows = (read_raw(spark, base, "market_history").where(F.col("field") == "close_px")
-            .select("ticker").distinct().orderBy("ticker").collect())
-    return [r["ticker"] for r in rows]
-
-
 GROWTH_CODE_SQL = f"({ranked_sql('Q', 1)})"
 INFLATION_CODE_SQL = f"({ranked_sql('M', 1)})"
 BUSIEST_CODE_SQL = f"({ranked_sql(None, 1)})"
