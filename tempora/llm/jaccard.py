@@ -61,26 +61,31 @@ def _distinct(text: np.ndarray, found: np.ndarray, *more: np.ndarray) -> np.ndar
     return order[new]
 
 
-def _statistics(n: int):
-    """Each row's id, key and set size, and at the end of each task its n-gram counts in parts."""
-    names = ["id", "key", "size", "part", "counts"]
+def _measured(n: int):
+    """Each text's set size and n-grams per class, and at the end of each task its n-gram counts in parts.
+
+    The counts include a text's repetitions.
+    """
+    names = ["key", "body", "size", "classes", "part", "counts"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, kind = np.zeros(COUNTERS, np.int64), None
+        total = None
         for batch in batches:
-            kind = batch.column(0).type
-            for a, b in slices(batch.column(2)):
-                text, found = grams(batch.column(2)[a:b], n)
+            total = np.zeros(COUNTERS, np.int64) if total is None else total
+            for a, b in slices(batch.column(1)):
+                text, found = grams(batch.column(1)[a:b], n)
                 kept = _distinct(text, found)
-                total += np.bincount((found[kept] % COUNTERS).astype(np.int64), minlength=COUNTERS)
-                sizes = np.bincount(text[kept], minlength=b - a)
-                yield pa.RecordBatch.from_arrays([batch.column(0)[a:b], batch.column(1)[a:b], pa.array(sizes, pa.int64()), pa.nulls(b - a, pa.int32()),
-                                                  pa.nulls(b - a, pa.binary())], names)
-        if kind is not None:
+                text, found = text[kept], found[kept]
+                copies = batch.column(2)[a:b].to_numpy()
+                total += np.bincount((found % COUNTERS).astype(np.int64), copies[text], COUNTERS).astype(np.int64)
+                classes = np.bincount(text * CLASSES + (found >> np.uint64(60)).astype(np.int64), minlength=(b - a) * CLASSES).reshape(-1, CLASSES)
+                yield pa.RecordBatch.from_arrays([batch.column(0)[a:b], batch.column(1)[a:b], pa.array(classes.sum(axis=1), pa.int64()),
+                                                  pa.array(list(classes.astype(np.int32)), pa.list_(pa.int32())), pa.nulls(b - a, pa.int32()), pa.nulls(b - a, pa.binary())], names)
+        if total is not None:
             parts = [total[i:i + _PART].tobytes() for i in range(0, COUNTERS, _PART)]
             k = len(parts)
-            yield pa.RecordBatch.from_arrays([pa.nulls(k, kind), pa.nulls(k, pa.binary()), pa.nulls(k, pa.int64()), pa.array(range(k), pa.int32()),
-                                              pa.array(parts, pa.binary())], names)
+            yield pa.RecordBatch.from_arrays([pa.nulls(k, pa.binary()), pa.nulls(k, pa.string()), pa.nulls(k, pa.int64()), pa.nulls(k, pa.list_(pa.int32())),
+                                              pa.array(range(k), pa.int32()), pa.array(parts, pa.binary())], names)
     return run
 
 
@@ -132,20 +137,6 @@ def _compared(n: int, percent: int):
     return run
 
 
-def _classes(n: int):
-    """Adds each marked text's set size and its n-grams per class."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for a, b in slices(batch.column(1)):
-                text, found = grams(batch.column(1)[a:b], n)
-                kept = _distinct(text, found)
-                place = text[kept] * CLASSES + (found[kept] >> np.uint64(60)).astype(np.int64)
-                counts = np.bincount(place, minlength=(b - a) * CLASSES).reshape(-1, CLASSES)
-                yield pa.RecordBatch.from_arrays([*(batch.column(k)[a:b] for k in range(3)), pa.array(counts.sum(axis=1), pa.int64()),
-                                                  pa.array(list(counts.astype(np.int32)), pa.list_(pa.int32()))], ["key", "body", "shared", "size", "classes"])
-    return run
-
-
 def _may_link(percent: int, x: str, y: str) -> Column:
     """Length and positional filter for two sides' size and place of a shared n-gram."""
     size, other = F.col(f"{x}.size"), F.col(f"{y}.size")
@@ -189,37 +180,34 @@ def near_duplicates(docs: DataFrame, percent: int = 75, n: int = 5, doc_id: str
     smallest; a component of only such rows has id NULL. Other columns are ignored.
     """
     rows = docs.select(F.col(doc_id).alias("id"), text_key(text).alias("key"), F.coalesce(text, F.lit("")).alias("body"))
-    kind = rows.schema["id"].dataType.simpleString()
-    known = written(rows.mapInArrow(_statistics(n), f"id {kind}, key binary, size bigint, part int, counts binary"), "shingles")
-    sizes = known.where("part is null").select("id", "key", "size")
+    ids = written(rows.select("id", "key"), "rows")
+    # Each different text moves once, here; later steps read it from the shared folder.
+    known = written(rows.groupBy("key").agg(F.first("body").alias("body"), F.count("*").alias("copies")).mapInArrow(
+        _measured(n), "key binary, body string, size bigint, classes array<int>, part int, counts binary"), "texts")
+    texts = known.where("part is null")
     levels = np.zeros(COUNTERS, np.int64)
     for part, counts in known.where("part is not null").select("part", "counts").repartition("part").mapInArrow(_summed, "part int, counts binary").collect():
         levels[part * _PART:(part + 1) * _PART] = np.frombuffer(counts, np.int64)
     frequent = levels > FREQUENT + 2 * np.median(levels)
     levels = np.round(2 * np.log2(levels + 1)).astype(np.uint8)
 
-    texts = rows.groupBy("key").agg(F.first("body").alias("body"))
-    prefixes = texts.mapInArrow(_prefixes(n, percent, levels, frequent), "key binary, gram bigint, place int, spread int")
-
+    prefixes = texts.select("key", "body").mapInArrow(_prefixes(n, percent, levels, frequent), "key binary, gram bigint, place int, spread int")
     shared = prefixes.withColumn("rows", F.count("*").over(Window.partitionBy("gram", "spread"))).where("rows > 1 or spread > 0")
-    shared = shared.groupBy("key").agg(F.struct(F.collect_list(F.struct("gram", "place")).alias("grams"), F.sum("rows").alias("rows")).alias("shared"))
-    # In a step of its own, so that the n-grams' shuffle files are gone before the texts move.
-    shared = written(shared, "shared")
-    marked = written(texts.join(shared, "key").select("key", "body", "shared").mapInArrow(
-        _classes(n), "key binary, body string, shared struct<grams:array<struct<gram:bigint,place:int>>,rows:bigint>, size bigint, classes array<int>"), "candidates")
+    shared = shared.groupBy("key").agg(F.collect_list(F.struct("gram", "place")).alias("grams"), F.sum("rows").alias("rows"))
+    marked = written(shared.hint("merge").join(texts.select("key", "size", "classes"), "key"), "candidates")
 
     def compared(pairs: DataFrame) -> DataFrame:
         # Pairs and texts both grow with the input: merge joins at every size, never a broadcast of either.
         for k in ("a", "b"):
             pairs = pairs.join(marked.select(F.col("key").alias(k), F.col("classes").alias(f"classes_{k}")).hint("merge"), k)
         pairs = written(pairs.where(_enough_shared(percent, "classes_a", "classes_b")).select("a", "b"), "pairs")
-        bodies = _likely(marked.select("key", "body"), pairs.select(F.explode(F.array("a", "b")).alias("key")))
+        bodies = _likely(texts, pairs.select(F.explode(F.array("a", "b")).alias("key")))
         side = lambda k: bodies.select(F.col("key").alias(k), F.col("body").alias(f"text_{k}")).hint("merge")
         both = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b")
         return written(both.mapInArrow(_compared(n, percent), "a binary, b binary, linked boolean"), "links")
 
     # A text whose rare n-grams many others have is the likely original of its copies: the best one to compare with.
-    groups = marked.select("key", "size", (F.col("shared.rows") / F.col("size")).alias("typical"), F.inline("shared.grams"))
+    groups = marked.select("key", "size", (F.col("rows") / F.col("size")).alias("typical"), F.inline("grams"))
     size, turn = marked.count(), 0
     done = found = None
     while True:
@@ -249,7 +237,9 @@ def near_duplicates(docs: DataFrame, percent: int = 75, n: int = 5, doc_id: str
             break
         turn += 1
 
-    named = sizes.join(found.withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
+    placed = texts.select("key", "size").join(found.withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
+    # Written first, so that the join with all rows can split a text that very many of them repeat.
+    named = ids.join(written(placed, "components"), "key")
     least = named.where("size > 0").groupBy("component").agg(F.min("id").alias("component_id"))
     out = named.join(least, "component", "left")
     return out.select(F.col("id").alias(doc_id), F.col("size").alias("n_shingles"),
