@@ -4,11 +4,13 @@ A Structured Streaming file source reads the landing folder; ``foreachBatch``
 merges each micro-batch into the store. The store is split into hash buckets
 of series_id, and a batch rewrites only the buckets it touches, so the cost of
 a batch follows its own size, not the table's. Each batch writes its buckets
-to a fresh folder and then commits a manifest (bucket -> live folder) named by
-the batch id, through a write-then-rename. A batch whose manifest exists is
-skipped, so a replay after a restart (the streaming checkpoint replays the
-same batch id with the same files) leaves the table unchanged. Readers see
-the newest committed manifest only, never a half-written batch.
+to a fresh folder and then commits the next manifest (bucket -> live folder,
+and the last batch of each stream) through a write-then-rename. A batch that
+its stream has committed is skipped, so a replay after a restart (the streaming
+checkpoint replays the same batch id with the same files) leaves the table
+unchanged. A stream with a new checkpoint counts its batches from 0 again and
+is another stream, so none of its data is skipped. Readers see the newest
+committed manifest only, never a half-written batch.
 """
 
 from __future__ import annotations
@@ -66,16 +68,13 @@ class _Fs:
                       if s.getPath().getName().endswith(".json"))
 
 
-def _manifest_name(batch_id: int) -> str:
-    return f"{batch_id:020d}.json"
-
-
 def current_manifest(spark: SparkSession, store: str) -> dict:
+    """The newest committed manifest and its number."""
     fs = _Fs(spark, store)
     names = fs.manifests()
     if not names:
-        return {"batch": -1, "buckets": {}}
-    return json.loads(fs.read(f"_manifest/{names[-1]}"))
+        return {"number": -1, "batches": {}, "buckets": {}}
+    return {"batches": {}} | json.loads(fs.read(f"_manifest/{names[-1]}")) | {"number": int(names[-1].removesuffix(".json"))}
 
 
 def read_store(spark: SparkSession, store: str) -> DataFrame:
@@ -87,17 +86,23 @@ def read_store(spark: SparkSession, store: str) -> DataFrame:
     return spark.read.schema(schema).parquet(*paths).select(*STORE_COLUMNS)
 
 
-def merge_batch(spark: SparkSession, store: str, batch: DataFrame, batch_id: int, buckets: int = 64) -> bool:
-    """Merge one batch of release rows; returns False when the batch was already committed."""
+def merge_batch(spark: SparkSession, store: str, batch: DataFrame, batch_id: int, buckets: int = 64, stream: str = "") -> bool:
+    """Merge one batch of release rows; returns False when ``stream`` has already committed it."""
     fs = _Fs(spark, store)
-    if fs.exists(f"_manifest/{_manifest_name(batch_id)}"):
-        return False
     manifest = current_manifest(spark, store)
+    if batch_id <= manifest["batches"].get(stream, -1):
+        return False
+
+    def commit(live: dict[str, str]) -> None:
+        number = manifest["number"] + 1
+        content = {"batches": manifest["batches"] | {stream: batch_id}, "buckets": live}
+        fs.write_atomic(f"_manifest/{number:020d}.json", json.dumps(content))
+
     rows = batch.select("series_id", "obs_date", "vintage", "value").withColumn(
         "_b", F.pmod(F.xxhash64("series_id"), F.lit(buckets)))
     touched = sorted(r["_b"] for r in rows.select("_b").distinct().collect())  # at most ``buckets`` ids
     if not touched:
-        fs.write_atomic(f"_manifest/{_manifest_name(batch_id)}", json.dumps(dict(manifest, batch=batch_id)))
+        commit(manifest["buckets"])
         return True
     old_paths = [manifest["buckets"][str(b)] for b in touched if str(b) in manifest["buckets"]]
     combined = rows.drop("_b")
@@ -110,7 +115,7 @@ def merge_batch(spark: SparkSession, store: str, batch: DataFrame, batch_id: int
     new_buckets = dict(manifest["buckets"])
     for b in touched:
         new_buckets[str(b)] = f"{folder}/_b={b}"
-    fs.write_atomic(f"_manifest/{_manifest_name(batch_id)}", json.dumps({"batch": batch_id, "buckets": new_buckets}))
+    commit(new_buckets)
     return True
 
 
@@ -122,7 +127,8 @@ def run_upsert(spark: SparkSession, landing: str, store: str, checkpoint: str, f
               .parquet(landing))
 
     def each(df: DataFrame, batch_id: int) -> None:
-        merge_batch(df.sparkSession, store, df, batch_id, buckets)
+        # Spark names a stream in its checkpoint when it first starts there.
+        merge_batch(df.sparkSession, store, df, batch_id, buckets, _Fs(df.sparkSession, checkpoint).read("metadata"))
 
     query = (stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())

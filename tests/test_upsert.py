@@ -62,3 +62,13 @@ def test_stream_restart_resumes_without_loss(spark):
     again = run_upsert(spark, landing + "/*", store, ckpt, buckets=4)
     expect = latest_release(df).select("series_id", "obs_date", "vintage", "value")
     assert _same(out, expect) and _same(again, expect)
+
+
+def test_new_checkpoint_skips_no_data(spark):
+    df, batches = _batches(spark)
+    store = tempfile.mkdtemp(prefix="store-")
+    for b in (batches[0], df):
+        landing, ckpt = tempfile.mkdtemp(prefix="land-"), tempfile.mkdtemp(prefix="ckpt-")
+        b.coalesce(1).write.parquet(f"{landing}/b")
+        out = run_upsert(spark, landing + "/*", store, ckpt, buckets=4)
+    assert _same(out, latest_release(df).select("series_id", "obs_date", "vintage", "value"))
