@@ -25,10 +25,22 @@ def design(panel: DataFrame, ts: str, codes: list[str], p: int) -> tuple[DataFra
     w = Window.partitionBy(PANEL).orderBy(ts)
     d = panel.withColumn(PANEL, F.lit(1)).withColumn("_t", F.row_number().over(w))
     lagged = {f"L{l}_{y}": F.lag(y, l).over(w) for l in range(1, p + 1) for y in ys}
-    d = d.withColumns(lagged).withColumn("const", F.lit(1.0))
+    means = {f"mean_{y}": F.avg(y).over(Window.partitionBy(PANEL)) for y in ys}
+    d = d.withColumns(lagged | means).withColumn("const", F.lit(1.0))
     return d, ["const"] + list(lagged), ys
 
 
+def centred_gram(rows: DataFrame, xs: list[str], ys: list[str]) -> DataFrame:
+    """Cross products of the series and their lags less the series' means, and those means.
+
+    Large levels would otherwise leave the sums of squares no digits for the changes. With a constant among the
+    regressors, all coefficients but its own stay the same.
+    """
+    means = [f"mean_{y}" for y in ys]
+    centred = {c: F.col(c) - F.col(f"mean_{c.rpartition('_')[2]}") for c in xs[1:] + ys}
+    return gram(rows.withColumns(centred), [PANEL, *means], xs, ys)
+
+
 def complete_panel(values: DataFrame, ts: str, codes: list[str], values_col: str = "values") -> DataFrame:
     """Rows of a wide panel (ts, map) where every listed code is non-null, with x0.. columns."""
     cols = [F.col(values_col)[c].alias(f"x{i}") for i, c in enumerate(codes)]
@@ -45,12 +57,18 @@ def var_fit(panel: DataFrame, ts: str, codes: list[str], p: int = 2) -> tuple[Da
     rows = d.where(F.col("_t") > p)
     k, m = len(codes), len(xs)
     names = ["const"] + [f"L{l}.{c}" for l in range(1, p + 1) for c in codes]
-    sums = gram(rows, [PANEL], xs, ys)
+    sums = centred_gram(rows, xs, ys)
 
     def solve(pdf: pd.DataFrame) -> pd.DataFrame:
         r = pdf.iloc[0]
         g = unpack(r["upper"], m + k)
         b, ete, inv = ols_from_gram(g, m, int(r["n"]))
+        # The constant at the series' own levels.
+        means = r[[f"mean_{y}" for y in ys]].to_numpy(float)
+        back = np.eye(m)
+        back[0, 1:] = -np.tile(means, p)
+        b, inv = back @ b, back @ inv @ back.T
+        b[0] += means
         dof = int(r["n"]) - m
         sigma = ete / dof
         out = []
@@ -85,7 +103,7 @@ def var_order_selection(panel: DataFrame, ts: str, codes: list[str], max_lag: in
     d, xs, ys = design(panel, ts, codes, max_lag)
     rows = d.where(F.col("_t") > max_lag)
     k, m = len(codes), len(xs)
-    sums = gram(rows, [PANEL], xs, ys)
+    sums = centred_gram(rows, xs, ys)
 
     def select(pdf: pd.DataFrame) -> pd.DataFrame:
         r = pdf.iloc[0]

@@ -50,6 +50,19 @@ def test_var_fit_matches_lstsq_and_recovers(spark, planted):
     assert resid.count() == 3 * 1998
 
 
+def test_var_fit_keeps_its_digits_at_large_levels(spark, planted):
+    y = planted[0]
+    x = np.hstack([np.ones((1998, 1)), y[1:-1], y[:-2]])
+    b, *_ = np.linalg.lstsq(x, y[2:], rcond=None)
+    coefs, _ = var.var_fit(_panel(spark, y + 1e9), "ts", ["a", "b", "c"], 2)
+    got = {(r["equation"], r["term"]): r["coef"] for r in coefs.collect()}
+    for j, eq in enumerate("abc"):
+        for i, term in enumerate(f"L{l}.{k}" for l in (1, 2) for k in "abc"):
+            assert got[(eq, term)] == pytest.approx(b[i + 1, j], abs=1e-5)
+        const = b[0, j] + 1e9 * (1 - b[1:, j].sum())
+        assert got[(eq, "const")] == pytest.approx(const, rel=1e-5)
+
+
 def test_order_selection_picks_two_by_bic(spark, planted):
     y = planted[0]
     sel = {r["p"]: r for r in var.var_order_selection(_panel(spark, y), "ts", ["a", "b", "c"], 15).collect()}
