@@ -40,8 +40,8 @@ def nowcast_features(spark, base) -> DataFrame:
     monthly = series.monthly_last(spark, base)
     target = cal.interpolate_linear(monthly.where(F.col("series_id") == y), ["series_id"], "ts", "value")
     flags = (read_raw(spark, base, "series_catalog").select(F.col("code").alias("series_id"), "non_stationary")
-             .distinct())
-    ind = wn.make_stationary(monthly.where(F.col("series_id").isin(xs)), F.broadcast(flags), ["series_id"],
+             .where(F.col("series_id").isin(xs)).distinct())
+    ind = wn.make_stationary(monthly.where(F.col("series_id").isin(xs)), flags, ["series_id"],
                              "ts", "value").select("series_id", "ts", F.col("out").alias("value"))
     allcodes = [y] + xs
     grid = rs.to_long(rs.wide_panel(target.unionByName(ind), "series_id", "ts", "value", allcodes), "ts")

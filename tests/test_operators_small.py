@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tempora.operators import calendars as cal
 from tempora.operators import evaluate as ev
+from tempora.operators import joins as jn
 from tempora.operators import signals as sg
 from tempora.operators import stats as st
 from tempora.operators import windows as wn
@@ -180,3 +181,20 @@ def test_daily_bars_merge_copies_and_skip_nan(spark):
     bar = daily_bars(df).first()
     assert (bar["open"], bar["high"], bar["low"], bar["close"]) == (12.0, 12.0, 10.0, 11.0)
     assert bar["volume"] == 8.0 and bar["n_prints"] == 4
+
+
+def test_scaled_values_return_to_their_own_scale(spark):
+    df = series(spark, [2.0, 4.0, None, 10.0])
+    scaled = st.minmax_scale(df, K, "v", F.lit(True), -1.0, 1.0)
+    back = scaled.withColumn("back", st.inverse_minmax(F.col("scaled"), F.col("mn"), F.col("mx"), -1.0, 1.0))
+    assert col(back, "scaled") == [-1.0, -0.5, None, 1.0]
+    assert col(back, "back") == [2.0, 4.0, None, 10.0]
+
+
+def test_alignment_of_frames_by_date(spark):
+    a = series(spark, [1.0, 2.0]).select("ts", F.col("v").alias("a"))
+    b = series(spark, [None, 5.0, 6.0]).select("ts", F.col("v").alias("b"))
+    values = lambda df: [(r["a"], r["b"]) for r in df.orderBy("ts").collect()]
+    assert values(jn.align_outer([a, b], ["ts"])) == [(1.0, None), (2.0, 5.0), (None, 6.0)]
+    assert values(jn.attach(a, b, ["ts"])) == [(1.0, None), (2.0, 5.0)]
+    assert values(jn.align_complete([a, b], ["ts"])) == [(2.0, 5.0)]
