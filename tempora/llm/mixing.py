@@ -1,9 +1,9 @@
 """Mix sources to target weights: Sainte-Lague quotas of equal blocks of words, drawn by a seeded hash.
 
 Each source is dealt into shards, and each shard's documents, laid end to end in a seeded order, are cut into
-blocks of about equal length. A source's target buys a number of blocks. Its shards compete for them with their
-size divided by 1, 3, 5, ...; the highest quotients win, and no shard sells a block more than ``repeats`` times. A
-document is taken as far as it lies in drawn blocks. Sources differ freely in size: a hot one has more shards.
+blocks of about equal length. A source buys blocks until their words reach its target. Its shards compete for them
+with their size divided by 1, 3, 5, ...; the highest quotients win, and no shard sells a block more than ``repeats``
+times. A document is taken as far as it lies in drawn blocks. Sources differ freely in size: a hot one has more shards.
 """
 
 from __future__ import annotations
@@ -14,8 +14,10 @@ from pyspark.sql.window import Window
 
 from tempora.llm.shared import written
 
-#: Blocks per source; its taken words miss the target by half a block at most, apart from rounding.
+#: Blocks per source, at least; its taken words miss the target by half a block at most, apart from rounding.
 BLOCKS = 2048
+#: Blocks per shard, at least and on average, so that shards of any number sell shares of themselves.
+SHARD_BLOCKS = 64
 #: Documents per shard, on average.
 SHARD_ROWS = 50_000
 
@@ -65,12 +67,14 @@ def mix_sources(docs: DataFrame, size: Column, weights: list[float] = (3, 1, 2),
     line = Window.partitionBy("source", "shard").orderBy(F.xxhash64(F.lit(seed + 1), "doc", "size"), "doc", "size").rowsBetween(Window.unboundedPreceding, 0)
     dealt = dealt.withColumn("end", F.sum("size").over(line))
 
-    shards = dealt.groupBy("source", "shard").agg(F.sum("size").alias("shard_size"), F.first("source_size").alias("source_size"), F.first("target").alias("target"))
-    length = F.greatest(F.lit(1.0), F.col("source_size") / BLOCKS)
+    shards = dealt.groupBy("source", "shard").agg(F.sum("size").alias("shard_size"), F.first("source_size").alias("source_size"), F.first("target").alias("target"),
+                                                   F.first("rows").alias("rows"))
+    length = F.greatest(F.lit(1.0), F.col("source_size") / F.greatest(F.lit(BLOCKS), SHARD_BLOCKS * F.ceil(F.col("rows") / SHARD_ROWS)))
     shards = written(shards.where("shard_size > 0").withColumn("blocks", F.greatest(F.lit(1), F.round(F.col("shard_size") / length)).cast("long")), "shards")
     offers = shards.withColumn("k", F.explode(F.sequence(F.lit(0).cast("long"), repeats * F.col("blocks") - 1)))
-    best = Window.partitionBy("source").orderBy((F.col("shard_size") / (2 * F.col("k") + 1)).desc(), "shard")
-    sold = offers.withColumn("place", F.row_number().over(best)).where(F.col("place") <= F.round(F.col("target") / length))
+    best = Window.partitionBy("source").orderBy((F.col("shard_size") / (2 * F.col("k") + 1)).desc(), "shard").rowsBetween(Window.unboundedPreceding, 0)
+    block = F.col("shard_size") / F.col("blocks")
+    sold = offers.withColumn("reached", F.sum(block).over(best)).where(F.col("reached") - block / 2 <= F.col("target"))
     quotas = sold.groupBy("source", "shard", "shard_size", "blocks").agg(F.count("*").alias("quota"))
 
     drawn = quotas.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks"))))

@@ -113,6 +113,14 @@ def test_mix_meets_its_targets(corpus):
         assert abs(sum(r["taken"] for r in own) - own[0]["target"]) <= 0.02 * own[0]["source_size"] + 2
 
 
+def test_mix_of_more_shards_than_blocks_meets_its_target(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "SHARD_ROWS", 4)
+    docs = spark.range(16000).select(F.col("id").alias("doc_id"), F.lit("a").alias("source"), (100 + F.col("id") % 100).alias("size"))
+    for share in (0.5, 1.5):
+        got = mixing.mix_sources(docs, F.col("size"), [1], share).agg(F.sum("taken"), F.first("target")).first()
+        assert abs(got[0] / got[1] - 1) < 0.002
+
+
 def test_url_rules_and_model(spark):
     rows = [(i, f"https://a{i}.good.org/fr/tea") for i in range(20)] + [(i, f"http://b{i}.bad.net/pills") for i in range(20)]
     rows += [(50, "https://x.good.com/fr/tea"), (51, "http://y.bad.com/pills"), (52, None), (53, "no scheme"), (54, "HTTP://Example.NET/en/?q#f")]
