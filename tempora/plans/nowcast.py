@@ -1,7 +1,8 @@
 """Nowcasting a quarterly output series from monthly indicators.
 
 Feature panel: the target is the busiest catalogued quarterly series, the
-indicators the four busiest catalogued monthly series. Indicators flagged
+indicators are the codes listed by the caller, by default every catalogued
+monthly series whose history covers the target's. Indicators flagged
 non-stationary are differenced over 12 rows; the target is interpolated to
 months; months are the union of all series' months with indicators forward
 filled; target features come from the target lagged one row.
@@ -25,18 +26,18 @@ from tempora.plans import params, series
 from tempora.session import ensure_checkpoint_dir, fresh_path
 from tempora.sources.tables import read_raw, table_stamp
 
-N_INDICATORS = 4
 TRAIN_FRACTION = 0.75
 Y_FEATURES = ["y_lag1", "y_lag2", "y_lag3", "y_mean3", "y_mean6", "y_mean12", "y_ewm3", "y_ewm6",
               "y_diff2", "y_diff3", "y_diff6", "y_diff9", "y_diff12"]
 
 
-def codes(spark, base) -> tuple[str, list[str]]:
-    return params.growth_code(spark, base), params.monthly_codes(spark, base, N_INDICATORS)
+def codes(spark, base, indicators: list[str] | None = None) -> tuple[str, list[str]]:
+    y = params.growth_code(spark, base)
+    return y, params.covering_codes(spark, base, y) if indicators is None else list(indicators)
 
 
-def nowcast_features(spark, base) -> DataFrame:
-    y, xs = codes(spark, base)
+def nowcast_features(spark, base, indicators: list[str] | None = None) -> DataFrame:
+    y, xs = codes(spark, base, indicators)
     monthly = series.monthly_last(spark, base)
     target = cal.interpolate_linear(monthly.where(F.col("series_id") == y), ["series_id"], "ts", "value")
     flags = (read_raw(spark, base, "series_catalog").select(F.col("code").alias("series_id"), "non_stationary")
@@ -60,24 +61,26 @@ def nowcast_features(spark, base) -> DataFrame:
     maps = (filled.where(F.col("series_id") != y).groupBy("ts")
             .agg(F.map_from_entries(F.array_sort(F.collect_list(F.struct("series_id", "value")))).alias("indicator_values"),
                  F.count("value").alias("_nx")))
+    if not xs:
+        maps = t.select("ts", F.create_map().cast("map<string,double>").alias("indicator_values"), F.lit(0).alias("_nx"))
     out = (t.join(maps, "ts").where(F.col("_nx") == len(xs)).na.drop(subset=Y_FEATURES)
            .withColumn("scoring", F.col("target").isNull()))
     return out.select("ts", "target", "scoring", "indicator_values", *Y_FEATURES)
 
 
-def model_frame(spark, base) -> tuple[DataFrame, list[str]]:
+def model_frame(spark, base, indicators: list[str] | None = None) -> tuple[DataFrame, list[str]]:
     """Labelled and scoring rows with one feature column per indicator and target feature, assembled."""
-    _, xs = codes(spark, base)
-    f = nowcast_features(spark, base)
+    _, xs = codes(spark, base, indicators)
+    f = nowcast_features(spark, base, xs)
     names = [f"x_{i}" for i in range(len(xs))] + Y_FEATURES
     f = f.select("ts", "target", "scoring", *[F.col("indicator_values")[c].alias(f"x_{i}") for i, c in enumerate(xs)],
                  *Y_FEATURES)
     return f, names
 
 
-def _split_labelled(spark, base):
+def _split_labelled(spark, base, indicators=None):
     ensure_checkpoint_dir(spark)
-    f, names = model_frame(spark, base)
+    f, names = model_frame(spark, base, indicators)
     lab = md.split_by_time(f.where(~F.col("scoring")), "ts", TRAIN_FRACTION)
     lab = md.assemble(lab, names).checkpoint()
     score = md.assemble(f.where(F.col("scoring")), names).withColumn("split", F.lit("score"))
@@ -90,16 +93,17 @@ _GRID: dict[tuple[str, ...], dict] = {}
 _SEARCH = Lock()
 
 
-def grid_search(spark, base) -> DataFrame:
+def grid_search(spark, base, indicators: list[str] | None = None) -> DataFrame:
     """Mean R^2 of each forest setting over ten expanding folds of the training rows.
 
     The search runs once per session and state of the tables, also when several jobs ask for it at once. Settings
     without a score, for want of rows or of spread in them, come after all others; ties go to the first in order.
     """
-    key = (spark.sparkContext.applicationId, str(base), table_stamp(spark, base, "releases"), table_stamp(spark, base, "series_catalog"))
+    _, xs = codes(spark, base, indicators)
+    key = (spark.sparkContext.applicationId, str(base), *xs, table_stamp(spark, base, "releases"), table_stamp(spark, base, "series_catalog"))
     with _SEARCH:
         if key not in _GRID:
-            lab, _, _ = _split_labelled(spark, base)
+            lab, _, _ = _split_labelled(spark, base, xs)
             scores = fo.forest_scores(lab.where(F.col("split") == "train"), "ts", "target", TREES, MIN_LEAF)
             _GRID[key] = {(r["trees"], r["min_leaf"]): r["mean_r2"] for r in scores.collect()}
     scores = [(t, m, _GRID[key].get((t, m), float("nan"))) for t in TREES for m in MIN_LEAF]
@@ -108,8 +112,8 @@ def grid_search(spark, base) -> DataFrame:
                                  "setting string, mean_r2 double, best boolean")
 
 
-def _best_setting(spark, base) -> tuple[int, int]:
-    row = grid_search(spark, base).where("best").first()
+def _best_setting(spark, base, indicators=None) -> tuple[int, int]:
+    row = grid_search(spark, base, indicators).where("best").first()
     parts = dict(p.split("=") for p in row["setting"].split(","))
     return int(parts["trees"]), int(parts["min_leaf"])
 
@@ -120,28 +124,29 @@ def _predictions(model, frame, name=None):
     return out if name is None else out.withColumn("model", F.lit(name))
 
 
-def fit_forest(spark, base, setting: tuple[int, int] | None = None):
-    lab, _, _ = _split_labelled(spark, base)
-    trees, leaf = setting or _best_setting(spark, base)
+def fit_forest(spark, base, setting: tuple[int, int] | None = None, indicators: list[str] | None = None):
+    lab, _, _ = _split_labelled(spark, base, indicators)
+    trees, leaf = setting or _best_setting(spark, base, indicators)
     model = md.forest("target", trees, leaf).fit(lab.where(F.col("split") == "train"))
     return _predictions(model, lab)
 
 
-def fit_boosted_regressor(spark, base):
-    lab, _, _ = _split_labelled(spark, base)
+def fit_boosted_regressor(spark, base, indicators: list[str] | None = None):
+    lab, _, _ = _split_labelled(spark, base, indicators)
     model = md.boosted_regressor("target").fit(lab.where(F.col("split") == "train"))
     return _predictions(model, lab)
 
 
-def nowcast(spark, base, reports: str | None = None):
+def nowcast(spark, base, reports: str | None = None, indicators: list[str] | None = None):
     """Forest (grid-searched) and booster predictions for labelled and newest unlabelled months.
 
     Below ``reports``, a new folder by default, ``errors`` gets the RMSE per model and split and ``importances``
     each model's features by importance.
     """
-    lab, score, names = _split_labelled(spark, base)
+    _, xs = codes(spark, base, indicators)
+    lab, score, names = _split_labelled(spark, base, xs)
     train = lab.where(F.col("split") == "train")
-    trees, leaf = _best_setting(spark, base)
+    trees, leaf = _best_setting(spark, base, xs)
     rows = lab.unionByName(score, allowMissingColumns=True)
     with ThreadPoolExecutor(max_workers=2) as pool:
         rf = pool.submit(lambda: md.forest("target", trees, leaf).fit(train))
@@ -149,7 +154,6 @@ def nowcast(spark, base, reports: str | None = None):
         models = {"forest": rf.result(), "boosted": gb.result()}
     out = _predictions(models["forest"], rows, "forest").unionByName(_predictions(models["boosted"], rows, "boosted"))
     out = out.select("ts", "model", "split", "actual", "predicted").checkpoint()
-    _, xs = codes(spark, base)
     ranked = [(name, *row) for name, m in models.items() for row in md.top_features(m.featureImportances, xs + names[len(xs):], len(names))]
     reports = reports or fresh_path(spark, "nowcast_reports")
     nowcast_rmse(out).write.parquet(f"{reports}/errors")
@@ -164,10 +168,10 @@ def nowcast_rmse(predictions: DataFrame) -> DataFrame:
             .agg(F.sqrt(F.avg(e * e)).alias("rmse"), F.count(F.lit(1)).alias("n")))
 
 
-def multi_horizon_forecast(spark, base, horizons=range(0, 7)):
+def multi_horizon_forecast(spark, base, horizons=range(0, 7), indicators: list[str] | None = None):
     """One boosted model per horizon h: target h rows later; first 75% of rows with a target train."""
     ensure_checkpoint_dir(spark)
-    f, names = model_frame(spark, base)
+    f, names = model_frame(spark, base, indicators)
     w = wn.ordered(["_p"], "ts")
     f = f.withColumn("_p", F.lit(1)).withColumns({f"_t{h}": F.lead("target", h).over(w) for h in horizons})
     f = md.assemble(f, names).checkpoint()
@@ -229,7 +233,7 @@ def level_change_features(spark, base) -> DataFrame:
             .select("ts", "target", "features"))
 
 
-def network_scoring(spark, base, hidden: int = 16):
+def network_scoring(spark, base, hidden: int = 16, indicators: list[str] | None = None):
     """Score the nowcast panel with a two-layer network: scale, reshape to one vector, predict, unscale.
 
     Inputs are min-max scaled with bounds from the training rows. The first
@@ -241,7 +245,7 @@ def network_scoring(spark, base, hidden: int = 16):
 
     from tempora.operators import network as nw
     from tempora.operators import regress as rg
-    f, names = model_frame(spark, base)
+    f, names = model_frame(spark, base, indicators)
     lab = md.split_by_time(f.where(~F.col("scoring")), "ts", TRAIN_FRACTION)
     rows = lab.unionByName(f.where(F.col("scoring")).withColumn("split", F.lit("score")))
     cols = names + ["target"]

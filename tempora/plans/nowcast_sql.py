@@ -6,10 +6,16 @@ from tempora.plans.params import GROWTH_CODE_SQL, ranked_sql
 from tempora.plans.series_sql import LATEST_RELEASE_SQL, MONTHLY_LAST_SQL, interpolate_sql
 from tempora.plans.sql_common import ewm_sql
 
-_XS = ranked_sql("M", 4)
+_XS = f"""
+SELECT s.series_id FROM spans s, spans y
+WHERE y.series_id = {GROWTH_CODE_SQL} AND s.series_id IN (SELECT series_id FROM ({ranked_sql("M", None)}))
+  AND s.lo <= y.lo AND s.hi >= y.hi - INTERVAL 3 MONTH
+"""
 
 NOWCAST_FEATURES_SQL = f"""
 WITH m AS ({MONTHLY_LAST_SQL}),
+spans AS (SELECT series_id, date_trunc('month', min(obs_date)) AS lo, date_trunc('month', max(obs_date)) AS hi
+          FROM ({LATEST_RELEASE_SQL}) WHERE value IS NOT NULL GROUP BY series_id),
 xs AS ({_XS}),
 yi AS ({interpolate_sql(f"SELECT series_id, ts, value FROM m WHERE series_id = {GROWTH_CODE_SQL}", "series_id", "ts")}),
 xst AS (SELECT m.series_id, m.ts,
@@ -39,10 +45,10 @@ y2 AS (SELECT *,
     w3 AS (PARTITION BY p ORDER BY ts ROWS BETWEEN 2 PRECEDING AND CURRENT ROW),
     w6 AS (PARTITION BY p ORDER BY ts ROWS BETWEEN 5 PRECEDING AND CURRENT ROW),
     w12 AS (PARTITION BY p ORDER BY ts ROWS BETWEEN 11 PRECEDING AND CURRENT ROW))
-SELECT y2.ts, target, target IS NULL AS scoring, indicator_values, y_lag1, y_lag2, y_lag3, y_mean3, y_mean6, y_mean12,
+SELECT y2.ts, target, target IS NULL AS scoring, coalesce(indicator_values, MAP {{}}) AS indicator_values, y_lag1, y_lag2, y_lag3, y_mean3, y_mean6, y_mean12,
        y_ewm3, y_ewm6, y_diff2, y_diff3, y_diff6, y_diff9, y_diff12
-FROM y2 JOIN ind USING (ts)
-WHERE nx = (SELECT count(*) FROM xs) AND y_lag1 IS NOT NULL AND y_lag2 IS NOT NULL AND y_lag3 IS NOT NULL
+FROM y2 LEFT JOIN ind USING (ts)
+WHERE coalesce(nx, 0) = (SELECT count(*) FROM xs) AND y_lag1 IS NOT NULL AND y_lag2 IS NOT NULL AND y_lag3 IS NOT NULL
   AND y_mean3 IS NOT NULL AND y_mean6 IS NOT NULL AND y_mean12 IS NOT NULL AND y_ewm3 IS NOT NULL
   AND y_ewm6 IS NOT NULL AND y_diff2 IS NOT NULL AND y_diff3 IS NOT NULL AND y_diff6 IS NOT NULL
   AND y_diff9 IS NOT NULL AND y_diff12 IS NOT NULL

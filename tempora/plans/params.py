@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tempora.sources.releases import latest_release
 from tempora.sources.tables import read_raw, table_stamp
 
 # Training cut used by the scaling jobs.
@@ -75,6 +76,24 @@ def monthly_codes(spark, base, k: int | None = None) -> list[str]:
     return ranked_codes(spark, base, "M", k)
 
 
+def covering_codes(spark, base, target: str) -> list[str]:
+    """Every catalogued monthly code with values from the target's first month to its last, in ranked order.
+
+    Up to a quarter may be missing at the end, where publication lags differ.
+    """
+    key = (spark.sparkContext.applicationId, str(base), "covering", target, table_stamp(spark, base, "releases"),
+           table_stamp(spark, base, "series_catalog"))
+    if key not in _RANKS:
+        codes = monthly_codes(spark, base)
+        month = 12 * F.year("obs_date") + F.month("obs_date")
+        known = latest_release(read_raw(spark, base, "releases")).where(F.col("series_id").isin([target, *codes]) & F.col("value").isNotNull())
+        spans = {r["series_id"]: (r["first"], r["last"]) for r in
+                 known.groupBy("series_id").agg(F.min(month).alias("first"), F.max(month).alias("last")).collect()}
+        _RANKS[key] = [c for c in codes if {c, target} <= spans.keys() and spans[c][0] <= spans[target][0]
+                       and spans[c][1] >= spans[target][1] - 3]
+    return list(_RANKS[key])
+
+
 GROWTH_CODE_SQL = f"({ranked_sql('Q', 1)})"
 INFLATION_CODE_SQL = f"({ranked_sql('M', 1)})"
 BUSIEST_CODE_SQL = f"({ranked_sql(None, 1)})"

@@ -52,6 +52,16 @@ def test_nowcast_features_match_sql(spark, data_dir):
         assert n > 0
 
 
+def test_nowcast_takes_every_series_that_covers_the_target(spark, data_dir):
+    from tempora.plans import nowcast
+    base = str(data_dir / "sf0.1")
+    _, codes = nowcast.codes(spark, base)
+    row = nowcast.nowcast_features(spark, base).first()
+    assert len(codes) == 14 and set(row["indicator_values"]) == set(codes)
+    for listed in (codes[:2], []):
+        assert set(nowcast.nowcast_features(spark, base, listed).first()["indicator_values"]) == set(listed)
+
+
 def test_level_change_features_match_sql(spark, data_dir):
     from tempora.plans import nowcast
     from tempora.plans.nowcast_sql import LEVEL_CHANGE_FEATURES_SQL
