@@ -53,7 +53,7 @@ class ItemIndex:
         self.items = [(i, found) for i, text in items if text and (found := _shingles(_lower(text), n))]
         classes = defaultdict(list)
         for k, (_, found) in enumerate(self.items):
-            classes[1 << max(3, (len(found) - 1).bit_length())].append(k)
+            classes[1 << (len(found) - 1).bit_length()].append(k)
         self.classes = {}
         for size, members in sorted(classes.items()):
             values = np.array([self._values(self.items[k][1]) for k in members])

@@ -8,6 +8,7 @@ import random
 from collections import Counter
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -94,6 +95,13 @@ def test_contained_items_are_found_at_any_place(spark):
     assert {r["doc_id"] for r in contained.without_items(docs, items).collect()} == {2, 3, 4}
 
 
+def test_items_of_few_words_are_all_found():
+    words_of = [prose(100 + i, 60, 10**6) for i in range(400)]
+    items = [(i, " ".join(w[20:25 + i % 4])) for i, w in enumerate(words_of)]
+    found = contained.ItemIndex(items, 5, 0.8).matches(pa.array([" ".join(w) for w in words_of]))
+    assert {(t, i) for t, i, _, _ in found} == {(i, i) for i in range(400)}
+
+
 def test_languages_of_words_and_texts():
     rng = random.Random(3)
     parts = {"aa": ["ka", "lo", "mi"], "bb": ["scht", "ung", "pf"]}
