@@ -20,6 +20,7 @@ from tempora.plans import params
 from tempora.session import fresh_path
 from tempora.sources import releases as rel
 from tempora.sources.tables import SCHEMAS, read_raw, read_table
+from tempora.streaming.upsert import run_upsert
 
 K = ["series_id"]
 
@@ -29,6 +30,13 @@ def latest(spark: SparkSession, base: str) -> DataFrame:
     return rel.latest_release(read_raw(spark, base, "releases")).select("series_id", "obs_date", "vintage", "value")
 
 
+def release_upsert(spark: SparkSession, base: str) -> DataFrame:
+    """Newest values kept in a stored table: the release files arrive as a stream and are merged batch by batch."""
+    # Streams read folders or patterns; this one also finds a table that is a single file.
+    landed = f"{base.rstrip('/')}/releases.parque[t]"
+    return run_upsert(spark, landed, fresh_path(spark, "latest-values"), fresh_path(spark, "upsert-checkpoint"))
+
+
 def _obs(spark, base) -> DataFrame:
     return latest(spark, base).select("series_id", "obs_date", "value")
 

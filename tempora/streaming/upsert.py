@@ -1,136 +1,27 @@
-"""Idempotent upsert of landed release batches into a stored latest-value table.
-
-A Structured Streaming file source reads the landing folder; ``foreachBatch``
-merges each micro-batch into the store. The store is split into hash buckets
-of series_id, and a batch rewrites only the buckets it touches, so the cost of
-a batch follows its own size, not the table's. Each batch writes its buckets
-to a fresh folder and then commits the next manifest (bucket -> live folder,
-and the last batch of each stream) through a write-then-rename. A batch that
-its stream has committed is skipped, so a replay after a restart (the streaming
-checkpoint replays the same batch id with the same files) leaves the table
-unchanged. A stream with a new checkpoint counts its batches from 0 again and
-is another stream, so none of its data is skipped. Readers see the newest
-committed manifest only, never a half-written batch.
-"""
+"""Upsert of landed release files into a stored table of each observation's latest value."""
 
 from __future__ import annotations
 
-import json
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tempora.sources.releases import latest_release
 from tempora.sources.tables import SCHEMAS
+from tempora.streaming.versions import merge_stream
 
-KEYS = ["series_id", "obs_date"]
-STORE_COLUMNS = ["series_id", "obs_date", "vintage", "value"]
-
-
-class _Fs:
-    def __init__(self, spark: SparkSession, root: str):
-        jvm = spark.sparkContext._jvm
-        self.jvm = jvm
-        self.root = root.rstrip("/")
-        self.fs = jvm.org.apache.hadoop.fs.Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-    def path(self, rel: str):
-        return self.jvm.org.apache.hadoop.fs.Path(f"{self.root}/{rel}")
-
-    def exists(self, rel: str) -> bool:
-        return self.fs.exists(self.path(rel))
-
-    def write_atomic(self, rel: str, text: str) -> None:
-        tmp = self.path(f"_tmp/{uuid.uuid4().hex}")
-        out = self.fs.create(tmp, False)
-        out.write(bytearray(text.encode("utf-8")))
-        out.close()
-        self.fs.mkdirs(self.path(rel).getParent())
-        if not self.fs.rename(tmp, self.path(rel)):
-            raise RuntimeError(f"could not commit {rel}")
-
-    def read(self, rel: str) -> str:
-        stream = self.fs.open(self.path(rel))
-        reader = self.jvm.java.io.BufferedReader(self.jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        lines = []
-        line = reader.readLine()
-        while line is not None:
-            lines.append(line)
-            line = reader.readLine()
-        reader.close()
-        return "\n".join(lines)
-
-    def manifests(self) -> list[str]:
-        if not self.exists("_manifest"):
-            return []
-        return sorted(s.getPath().getName() for s in self.fs.listStatus(self.path("_manifest"))
-                      if s.getPath().getName().endswith(".json"))
-
-
-def current_manifest(spark: SparkSession, store: str) -> dict:
-    """The newest committed manifest and its number."""
-    fs = _Fs(spark, store)
-    names = fs.manifests()
-    if not names:
-        return {"number": -1, "batches": {}, "buckets": {}}
-    return {"batches": {}} | json.loads(fs.read(f"_manifest/{names[-1]}")) | {"number": int(names[-1].removesuffix(".json"))}
-
-
-def read_store(spark: SparkSession, store: str) -> DataFrame:
-    """The stored table as of the newest committed batch."""
-    paths = list(current_manifest(spark, store)["buckets"].values())
-    schema = "series_id string, obs_date date, vintage date, value double"
-    if not paths:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths).select(*STORE_COLUMNS)
-
-
-def merge_batch(spark: SparkSession, store: str, batch: DataFrame, batch_id: int, buckets: int = 64, stream: str = "") -> bool:
-    """Merge one batch of release rows; returns False when ``stream`` has already committed it."""
-    fs = _Fs(spark, store)
-    manifest = current_manifest(spark, store)
-    if batch_id <= manifest["batches"].get(stream, -1):
-        return False
-
-    def commit(live: dict[str, str]) -> None:
-        number = manifest["number"] + 1
-        content = {"batches": manifest["batches"] | {stream: batch_id}, "buckets": live}
-        fs.write_atomic(f"_manifest/{number:020d}.json", json.dumps(content))
+STORE_SCHEMA = "series_id string, obs_date date, vintage date, value double"
+_COLUMNS = ["series_id", "obs_date", "vintage", "value"]
 
-    rows = batch.select("series_id", "obs_date", "vintage", "value").withColumn(
-        "_b", F.pmod(F.xxhash64("series_id"), F.lit(buckets)))
-    touched = sorted(r["_b"] for r in rows.select("_b").distinct().collect())  # at most ``buckets`` ids
-    if not touched:
-        commit(manifest["buckets"])
-        return True
-    old_paths = [manifest["buckets"][str(b)] for b in touched if str(b) in manifest["buckets"]]
-    combined = rows.drop("_b")
-    if old_paths:
-        old = spark.read.schema("series_id string, obs_date date, vintage date, value double").parquet(*old_paths)
-        combined = combined.unionByName(old)
-    merged = latest_release(combined).withColumn("_b", F.pmod(F.xxhash64("series_id"), F.lit(buckets)))
-    folder = f"{fs.root}/data/batch={batch_id}-{uuid.uuid4().hex}"
-    merged.repartition("_b").write.mode("errorifexists").partitionBy("_b").parquet(folder)
-    new_buckets = dict(manifest["buckets"])
-    for b in touched:
-        new_buckets[str(b)] = f"{folder}/_b={b}"
-    commit(new_buckets)
-    return True
 
+def merge_releases(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """Stored values, replaced where the batch has a later vintage."""
+    return latest_release(stored.unionByName(batch.select(*_COLUMNS))).select(*_COLUMNS)
 
-def run_upsert(spark: SparkSession, landing: str, store: str, checkpoint: str, files_per_batch: int = 1,
-               buckets: int = 64) -> DataFrame:
-    """Process every landed file not yet processed, one micro-batch per ``files_per_batch`` files,
-    and return the stored table. Safe to rerun and to restart after a stop at any point."""
-    stream = (spark.readStream.schema(SCHEMAS["releases"]).option("maxFilesPerTrigger", files_per_batch)
-              .parquet(landing))
 
-    def each(df: DataFrame, batch_id: int) -> None:
-        # Spark names a stream in its checkpoint when it first starts there.
-        merge_batch(df.sparkSession, store, df, batch_id, buckets, _Fs(df.sparkSession, checkpoint).read("metadata"))
+def run_upsert(spark: SparkSession, landing: str, store: str, checkpoint: str, files_per_batch: int = 16) -> DataFrame:
+    """Merge every landed file that ``checkpoint`` has not seen, and return the stored table.
 
-    query = (stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    return read_store(spark, store)
+    Safe to rerun, and to restart after a stop at any point. Each batch writes the whole table anew; it has one row
+    per observation, so fewer, larger batches cost least.
+    """
+    stream = spark.readStream.schema(SCHEMAS["releases"]).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
+    return merge_stream(stream, store, STORE_SCHEMA, checkpoint, merge_releases)

@@ -10,6 +10,7 @@ from tests.oracle import assert_same, run_sql
 
 CASES = {
     "latest_release": (series.latest, q.LATEST_RELEASE_SQL, ["series_id", "obs_date"]),
+    "release_upsert": (series.release_upsert, q.LATEST_RELEASE_SQL, ["series_id", "obs_date"]),
     "monthly_last": (series.monthly_last, q.MONTHLY_LAST_SQL, ["series_id", "ts"]),
     "monthly_mean": (series.monthly_mean, q.MONTHLY_MEAN_SQL, ["series_id", "ts"]),
     "quarterly_mean": (series.quarterly_mean, q.QUARTERLY_MEAN_SQL, ["series_id", "ts"]),
