@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tempora.llm import contained, jaccard, language, mixing, private, quality, repeats, tokens, urls, warc
+from tempora.llm import alignment, audit, contained, idfiles, jaccard, language, mixing, private, quality, repeats, tokens, urls, warc
 from tempora.llm.native import words
 from tempora.llm.shared import text_key, written
 from tempora.session import fresh_path
@@ -94,3 +94,29 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document a mix takes that weighs sources 3, 1, 2 in turn and has half as many words again."""
     docs = table(spark, folder, "documents")
     return mixing.mix_sources(docs, F.size(words("text"))).drop("source")
+
+
+def tokenizer_file(name: str) -> Path:
+    """A tokenizer's file in the folder that TOKENIZER_DIR names."""
+    return Path(os.environ["TOKENIZER_DIR"], name)
+
+
+def packed_token_ids(spark: SparkSession, folder: str, tokenizer_json: str | None = None) -> DataFrame:
+    """Write the corpus as packed token ids under the 50,000-entry byte-level vocabulary, and read every document back."""
+    path = fresh_path(spark, "token-ids")
+    definition = Path(tokenizer_json or tokenizer_file("byte_bpe_50k.json")).read_text(encoding="utf-8")
+    idfiles.write_ids(table(spark, folder, "documents"), definition, path)
+    return idfiles.read_ids(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the byte-level and the SentencePiece vocabulary cut each document, and how common its pairs of tokens are."""
+    definition = tokenizer_file("byte_bpe_50k.json").read_text(encoding="utf-8")
+    return alignment.align_tokens(table(spark, folder, "documents"), definition, tokenizer_file("piece_bpe_32k.model").read_bytes())
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five filters remove from each language's documents in every order, from a stream over the documents' files."""
+    store, checkpoint = fresh_path(spark, "filter-audit"), fresh_path(spark, "filter-audit-checkpoint")
+    # Streams read folders or patterns; this one also finds a table that is a single file.
+    return audit.audit_filters(spark, f"{folder.rstrip('/')}/documents.parque[t]", table(spark, folder, "labels"), store, checkpoint)
