@@ -25,9 +25,10 @@ from tempora.llm.components import components
 from tempora.llm.shared import text_key, written
 from tempora.llm.words import cut, mix, run_hashes, slices, whole_runs, word_hashes
 
-#: Counters of the n-gram statistics; n-grams share them by hash.
-COUNTERS = 1 << 20
-_PART = 1 << 16
+#: Least and most counters of the n-gram statistics, which n-grams share by hash. Within these bounds there is one for
+#: every few n-grams; the most take 16 MB where they are used. They only order n-grams: results never depend on them.
+COUNTERS = 1 << 20, 1 << 24
+_PART = 1 << 18
 #: Classes by hash whose sizes bound the n-grams that two sets can share.
 CLASSES = 16
 #: An n-gram counted this often is spread over tasks; it surely occurs in several texts.
@@ -61,28 +62,29 @@ def _distinct(text: np.ndarray, found: np.ndarray, *more: np.ndarray) -> np.ndar
     return order[new]
 
 
-def _measured(n: int):
+def _measured(n: int, counters: int):
     """Each text's set size and n-grams per class, and at the end of each task its n-gram counts in parts.
 
-    The counts include a text's repetitions.
+    The counts include a text's repetitions, and stop at what 16 bits hold.
     """
     names = ["key", "body", "size", "classes", "part", "counts"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = None
         for batch in batches:
-            total = np.zeros(COUNTERS, np.int64) if total is None else total
+            total = np.zeros(counters, np.uint32) if total is None else total
             for a, b in slices(batch.column(1)):
                 text, found = grams(batch.column(1)[a:b], n)
                 kept = _distinct(text, found)
                 text, found = text[kept], found[kept]
                 copies = batch.column(2)[a:b].to_numpy()
-                total += np.bincount((found % COUNTERS).astype(np.int64), copies[text], COUNTERS).astype(np.int64)
+                np.add.at(total, (found % counters).astype(np.int64), copies[text].astype(np.uint32))
                 classes = np.bincount(text * CLASSES + (found >> np.uint64(60)).astype(np.int64), minlength=(b - a) * CLASSES).reshape(-1, CLASSES)
                 yield pa.RecordBatch.from_arrays([batch.column(0)[a:b], batch.column(1)[a:b], pa.array(classes.sum(axis=1), pa.int64()),
                                                   pa.array(list(classes.astype(np.int32)), pa.list_(pa.int32())), pa.nulls(b - a, pa.int32()), pa.nulls(b - a, pa.binary())], names)
         if total is not None:
-            parts = [total[i:i + _PART].tobytes() for i in range(0, COUNTERS, _PART)]
+            total = np.minimum(total, 65535).astype(np.uint16)
+            parts = [total[i:i + _PART].tobytes() for i in range(0, counters, _PART)]
             k = len(parts)
             yield pa.RecordBatch.from_arrays([pa.nulls(k, pa.binary()), pa.nulls(k, pa.string()), pa.nulls(k, pa.int64()), pa.nulls(k, pa.list_(pa.int32())),
                                               pa.array(range(k), pa.int32()), pa.array(parts, pa.binary())], names)
@@ -93,7 +95,7 @@ def _summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total: dict[int, np.ndarray] = {}
     for batch in batches:
         for part, counts in zip(*(c.to_pylist() for c in batch.columns)):
-            total[part] = total.get(part, 0) + np.frombuffer(counts, np.int64)
+            total[part] = total.get(part, 0) + np.frombuffer(counts, np.uint16).astype(np.uint32)
     yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.int32()), pa.array([x.tobytes() for x in total.values()], pa.binary())], ["part", "counts"])
 
 
@@ -103,7 +105,7 @@ def _prefixes(n: int, percent: int, levels: np.ndarray, frequent: np.ndarray):
         for batch in batches:
             for a, b in slices(batch.column(1)):
                 text, found = grams(batch.column(1)[a:b], n)
-                counter = (found % COUNTERS).astype(np.int64)
+                counter = (found % len(levels)).astype(np.int64)
                 order = _distinct(text, found, levels[counter])
                 text, found, counter = text[order], found[order], counter[order]
                 size = np.bincount(text, minlength=b - a)
@@ -180,16 +182,18 @@ def near_duplicates(docs: DataFrame, percent: int = 75, n: int = 5, doc_id: str
     smallest; a component of only such rows has id NULL. Other columns are ignored.
     """
     rows = docs.select(F.col(doc_id).alias("id"), text_key(text).alias("key"), F.coalesce(text, F.lit("")).alias("body"))
-    ids = written(rows.select("id", "key"), "rows")
+    ids = written(rows.select("id", "key", F.length("body").alias("length")), "rows")
+    characters = ids.agg(F.sum("length")).first()[0] or 0
+    counters = min(max(COUNTERS[0], 1 << (characters // 8).bit_length()), COUNTERS[1])
     # Each different text moves once, here; later steps read it from the shared folder.
     known = written(rows.groupBy("key").agg(F.first("body").alias("body"), F.count("*").alias("copies")).mapInArrow(
-        _measured(n), "key binary, body string, size bigint, classes array<int>, part int, counts binary"), "texts")
+        _measured(n, counters), "key binary, body string, size bigint, classes array<int>, part int, counts binary"), "texts")
     texts = known.where("part is null")
-    levels = np.zeros(COUNTERS, np.int64)
+    levels = np.zeros(counters, np.uint32)
     for part, counts in known.where("part is not null").select("part", "counts").repartition("part").mapInArrow(_summed, "part int, counts binary").collect():
-        levels[part * _PART:(part + 1) * _PART] = np.frombuffer(counts, np.int64)
+        levels[part * _PART:(part + 1) * _PART] = np.frombuffer(counts, np.uint32)
     frequent = levels > FREQUENT + 2 * np.median(levels)
-    levels = np.round(2 * np.log2(levels + 1)).astype(np.uint8)
+    levels = np.round(2 * np.log2(levels.astype(np.float32) + 1)).astype(np.uint8)
 
     prefixes = texts.select("key", "body").mapInArrow(_prefixes(n, percent, levels, frequent), "key binary, gram bigint, place int, spread int")
     shared = prefixes.withColumn("rows", F.count("*").over(Window.partitionBy("gram", "spread"))).where("rows > 1 or spread > 0")
@@ -211,16 +215,22 @@ def near_duplicates(docs: DataFrame, percent: int = 75, n: int = 5, doc_id: str
     size, turn = marked.count(), 0
     done = found = None
     while True:
-        members = groups.withColumn("component", F.col("key"))
-        if found is not None:
-            members = groups.join(found.withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
-        parts = members.groupBy("gram", "component").agg(F.count("*").cast("double").alias("n"))
-        open_grams = parts.groupBy("gram").agg(((F.sum("n") ** 2 - F.sum(F.col("n") ** 2)) / 2).alias("pairs")).where("pairs > 0")
-        left = open_grams.agg(F.sum("pairs")).first()[0] or 0 if turn else None
-        if left == 0:
-            break
-        last = turn == STAR_ROUNDS or turn > 0 and left <= 50 * size
-        members = members.join(open_grams.select("gram"), "gram")
+        last = turn == STAR_ROUNDS
+        if found is None:
+            members = groups.withColumn("component", F.col("key"))
+        else:
+            # Written, since several steps read it. N-grams whose texts are all in one component are done for good.
+            known = groups.hint("merge").join(found.withColumnRenamed("node", "key"), "key", "left")
+            members = written(known.withColumn("component", F.coalesce("component", "key")), "members")
+            parts = members.groupBy("gram", "component").agg(F.count("*").cast("double").alias("n"))
+            apart = parts.groupBy("gram").agg(((F.sum("n") ** 2 - F.sum(F.col("n") ** 2)) / 2).alias("pairs")).where("pairs > 0")
+            apart = written(apart, "apart")
+            left = apart.agg(F.sum("pairs")).first()[0] or 0
+            if left == 0:
+                break
+            last = last or left <= 50 * size
+            members = members.join(apart.select("gram"), "gram")
+            groups = members.drop("component")
         if last:
             both = members.alias("x").join(members.alias("y"), (F.col("x.gram") == F.col("y.gram")) & (F.col("x.key") < F.col("y.key"))
                                            & (F.col("x.component") != F.col("y.component")) & _may_link(percent, "x", "y"))
@@ -254,6 +264,7 @@ def one_of_each(docs: DataFrame, percent: int = 75, n: int = 5, doc_id: str = "d
     found = near_duplicates(docs, percent, n, doc_id, text)
     first = F.struct(F.col(doc_id).isNull().alias("none"), F.col(doc_id).alias("id"), "text_key")
     chosen = found.groupBy("component").agg(F.min(first)["text_key"].alias("_key")).drop("component")
-    rows = docs.select(text_key(text).alias("_key"), F.struct(*docs.columns).alias("_row")).join(chosen, "_key")
+    # Copies of a text are reduced to one row where they lie, before any of them moves.
+    rows = docs.select(text_key(text).alias("_key"), F.struct(*docs.columns).alias("_row"))
     least = F.struct(F.col("_row")[doc_id].isNull().alias("none"), F.col("_row")[doc_id].alias("id"))
-    return rows.groupBy("_key").agg(F.min_by("_row", least).alias("_row")).select("_row.*")
+    return rows.groupBy("_key").agg(F.min_by("_row", least).alias("_row")).join(chosen, "_key").select("_row.*")
