@@ -19,12 +19,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tempora.llm.encoding import BLANK, REMEMBERED, load_tokenizer
+from tempora.llm.encoding import load_tokenizer, stretches
 from tempora.llm.shared import text_key, written
 from tempora.llm.words import slices
 
 #: Bytes of text whose pairs are counted together before they are shuffled.
 BLOCK_BYTES = 1 << 22
+#: Stretches that one Python worker remembers; beyond it, it starts afresh.
+REMEMBERED = 300_000
 _NAMES = ["key", "n_a", "n_b", "n_groups", "n_links", "groups_sha256"]
 _TEXT = pa.struct([("key", pa.binary()), *((n, pa.int64()) for n in _NAMES[1:5]), ("groups_sha256", pa.string())])
 
@@ -49,8 +51,6 @@ class Aligner:
 
     def __init__(self, definition: str, model: bytes):
         self.a, cuts = load_tokenizer(definition, special=False)
-        self.a.no_truncation()
-        self.a.no_padding()
         self.b = sentencepiece.SentencePieceProcessor(model_proto=model)
         alphabet, pieces = byte_alphabet(), [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self.cuts = cuts and not any(re.search("[^▁]▁", x) for x in pieces)
@@ -66,21 +66,21 @@ class Aligner:
         self.groups: list[str] = []
         self.counts, self.first, self.pairs = np.zeros((0, 4), np.int64), np.zeros(1, np.int64), np.zeros(0, np.int64)
 
-    def learn(self, stretches: list[str]) -> None:
+    def learn(self, new: list[str]) -> None:
         """Align new stretches, each of which starts with a blank; those whose bytes a side changes have no groups."""
-        ids_a = [e.ids for e in self.a.encode_batch_fast(stretches, add_special_tokens=False)]
-        ids_b = self.b.encode([s[1:] for s in stretches], num_threads=1)
+        ids_a = [e.ids for e in self.a.encode_batch_fast(new, add_special_tokens=False)]
+        ids_b = self.b.encode([s[1:] for s in new], num_threads=1)
         same = np.array([b"".join(map(self.bytes_a.__getitem__, x)) == b"".join(map(self.bytes_b.__getitem__, y)) == s.encode()
-                         for s, x, y in zip(stretches, ids_a, ids_b)], bool)
+                         for s, x, y in zip(new, ids_a, ids_b)], bool)
         kept = [i for i, ok in enumerate(same) if ok]
-        borders = np.cumsum([0] + [len(stretches[i].encode()) for i in kept])[1:]
+        borders = np.cumsum([0] + [len(new[i].encode()) for i in kept])[1:]
         a = np.array([t for i in kept for t in ids_a[i]], np.int64)
         b = np.array([t for i in kept for t in ids_b[i]], np.int64)
         end_a, end_b = np.cumsum(self.sizes_a[a]), np.cumsum(self.sizes_b[b])
         common, every = np.intersect1d(end_a, end_b), np.union1d(end_a, end_b)
         # Bytes between two neighbouring ends belong to one token of either side: one link each.
         pairs = a[np.searchsorted(end_a, every)] << 32 | b[np.searchsorted(end_b, every)]
-        counts = np.zeros((len(stretches), 4), np.int64)
+        counts = np.zeros((len(new), 4), np.int64)
         for k, ends in enumerate((end_a, end_b, common, every)):
             counts[kept, k] = np.diff(np.searchsorted(ends, borders, "right"), prepend=0)
         group_a, group_b = np.searchsorted(common, end_a), np.searchsorted(common, end_b)
@@ -88,7 +88,7 @@ class Aligner:
         texts = np.concatenate([self.shown[last(group_a), a], self.shown[2 * last(group_b), b]])
         texts = texts[np.argsort(np.concatenate([2 * group_a, 2 * group_b + 1]), kind="stable")].tolist()
         ends = np.cumsum(counts[:, 0] + counts[:, 1]).tolist()
-        self.known.update((s, len(self.groups) + i if same[i] else -1) for i, s in enumerate(stretches))
+        self.known.update((s, len(self.groups) + i if same[i] else -1) for i, s in enumerate(new))
         self.groups += ["".join(texts[i:j]) for i, j in zip([0, *ends], ends)]
         self.counts = np.concatenate([self.counts, counts])
         self.first = np.concatenate([self.first, self.first[-1] + np.cumsum(counts[:, 3])])
@@ -98,7 +98,7 @@ class Aligner:
         """One row for a block of texts: measures per text, its stretches, their pairs, and how many documents hold each pair."""
         if len(self.known) > REMEMBERED:
             self.forget()
-        cuts = [[" " + s for s in (BLANK.split(t) if self.cuts else [t])] if t else [] for t in texts]
+        cuts = [[" " + s for s in (stretches(t) if self.cuts else [t])] if t else [] for t in texts]
         self.learn([s for s in dict.fromkeys(s for c in cuts for s in c) if s not in self.known])
         found = [[*map(self.known.__getitem__, c)] for c in cuts]
         found = [[] if -1 in c else c for c in found]

@@ -1,7 +1,8 @@
-"""Token ids of whole texts, with each distinct stretch of text encoded once per Python worker.
+"""Token ids of whole texts, with each distinct piece of text encoded once per Python worker.
 
-Byte-level tokenizers cut texts by a pattern before they merge anything. No piece of that pattern crosses a single
-blank between two other characters, so texts are cut there, and stretches seen before cost one look-up.
+Byte-level tokenizers cut texts by a pattern before they merge anything. Some borders are borders of that pattern in
+any text: before a single blank between two other characters, around such a line feed, and between a letter and a
+punctuation mark. NumPy cuts and hashes all texts of a batch there, so only pieces that are new cost Python time.
 """
 
 from __future__ import annotations
@@ -9,26 +10,55 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Iterable
 from functools import lru_cache
+from itertools import compress
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
-#: A single blank between characters other than white space.
-BLANK = re.compile(r"(?<=\S) (?=\S)")
-#: Stretches that one Python worker remembers; beyond it, it starts afresh.
-REMEMBERED = 300_000
+from tempora.llm.words import Words, text_bytes, word_hashes
+
+_BLANK = re.compile(r"(?<=\S) (?=\S)")
+_WIDE = re.compile(r"\s\s|^\s|\s\Z")
+_PLAIN = re.compile(r" ?\S+")
+_MARKS = ".,;:!?"
+_BYTES = np.arange(256)
+_LETTER = np.char.isalpha(_BYTES.astype(np.uint8).view("S1")) & (_BYTES < 128)
+_MARK = np.isin(_BYTES, [*_MARKS.encode()])
+#: Bytes that surely start, or end, a character other than white space. Of longer characters, those up to U+07FF end one.
+_STARTS = (_BYTES > 32) & (_BYTES < 127) | (_BYTES > 0xC2) & (_BYTES < 0xE0) | (_BYTES > 0xE3)
+_ENDS, _LEADS = (_BYTES > 32) & (_BYTES < 127), (_BYTES > 0xC2) & (_BYTES < 0xE0)
+#: Pieces that one Python worker remembers; beyond it, it starts afresh.
+REMEMBERED = 600_000
+
+
+def stretches(text: str) -> list[str]:
+    """What lies between single blanks; these go, other white space stays."""
+    return _BLANK.split(text) if _WIDE.search(text) else text.split(" ")
 
 
 def load_tokenizer(definition: str, special: bool = True) -> tuple[Tokenizer, bool]:
-    """The tokenizer, and whether texts may be cut at single blanks. Without ``special``, special strings are plain text."""
+    """The tokenizer, and whether it respects the borders above. Without ``special``, special strings are plain text."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer, told = Tokenizer.from_str(definition), json.loads(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
     tokenizer.encode_special_tokens = not special
     before, added = told["pre_tokenizer"] or {}, told["added_tokens"]
     cuts = before.get("type") == "ByteLevel" and before.get("use_regex", True) and not before["add_prefix_space"] and not told["normalizer"]
-    return tokenizer, cuts and not any(" " in t["content"] or t["lstrip"] or t["rstrip"] or t["single_word"] for t in added)
+    return tokenizer, cuts and not any(set(t["content"]) & set(" \n" + _MARKS) or t["lstrip"] or t["rstrip"] or t["single_word"] for t in added)
+
+
+def borders(data: np.ndarray) -> np.ndarray:
+    """Whether a piece starts at each byte of texts laid end to end."""
+    ends, starts = np.zeros(len(data) + 1, bool), np.zeros(len(data) + 1, bool)
+    ends[1:], starts[:-1] = _ENDS[data], _STARTS[data]
+    ends[2:] |= _LEADS[data[:-1]]
+    alone = ends[:-1] & starts[1:]
+    found = alone & ((data == 32) | (data == 10))
+    found[1:] |= (alone & (data == 10))[:-1] | _MARK[data[1:]] & _LETTER[data[:-1]]
+    return found
 
 
 class Encoder:
@@ -36,25 +66,49 @@ class Encoder:
 
     def __init__(self, definition: str):
         self.tokenizer, self.cuts = load_tokenizer(definition)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.known: dict[str, bytes] = {}
-
-    def _add(self, stretches: Iterable[str]) -> None:
-        new = [s for s in stretches if s not in self.known]
-        found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.known.update((s, np.array(e.ids, "<u4").tobytes()) for s, e in zip(new, found))
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """Each text's ids as little-endian unsigned 32-bit integers; none for NULL."""
-        cuts = []
-        for text in texts:
-            first, *others = BLANK.split(text or "") if self.cuts else [text or ""]
-            cuts.append([first, *[" " + s for s in others]])
+        self.forget()
+
+    def forget(self) -> None:
+        self.known: dict[bytes, int] = {}
+        self.first, self.ids = np.zeros(1, np.int64), np.zeros(0, np.uint32)
+
+    def _learn(self, new: list[bytes]) -> None:
+        """Encode new pieces; those without white space but for a first blank as lines of one text, which line feeds part again."""
+        texts = [*map(bytes.decode, new)]
+        lines = [bool(_PLAIN.fullmatch(t)) for t in texts] if self.cuts else [False] * len(new)
+        joined = "\n".join(["", *compress(texts, lines), ""]) if any(lines) else ""
+        ids = np.array(self.tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, np.uint32)
+        feeds = np.flatnonzero(ids == ids[:1])
+        others = [not x for x in lines]
+        found = [e.ids for e in self.tokenizer.encode_batch_fast([*compress(texts, others)], add_special_tokens=False)] if any(others) else []
+        counts = np.concatenate([np.diff(feeds) - 1, np.array([*map(len, found)], np.int64)])
+        self.known.update(zip([*compress(new, lines), *compress(new, others)], range(len(self.known), len(self.known) + len(new))))
+        self.first = np.concatenate([self.first, self.first[-1] + np.cumsum(counts)])
+        self.ids = np.concatenate([self.ids, np.delete(ids, feeds), *(np.array(x, np.uint32) for x in found)])
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, and where each text's end; NULL has none."""
         if len(self.known) > REMEMBERED:
-            self.known = {}
-        self._add({s for stretches in cuts for s in stretches})
-        return [b"".join(map(self.known.__getitem__, stretches)) for stretches in cuts]
+            self.forget()
+        data, bounds = text_bytes(texts)
+        starts = np.zeros(len(data) + 1, bool)
+        starts[:-1] = borders(data) if self.cuts and len(data) > 1 else False
+        starts[bounds] = True
+        start = np.flatnonzero(starts[:-1])
+        pieces = Words(data, start, np.append(start[1:], len(data)), np.searchsorted(start, bounds))
+        hashes, place, same = np.unique(word_hashes(pieces), return_index=True, return_inverse=True)
+        other = word_hashes(pieces._replace(data=255 - data))
+        if (other != other[place][same]).any():
+            raise ValueError("two pieces of text share a hash")
+        body = data.tobytes()
+        found = [body[i:j] for i, j in zip(start[place].tolist(), pieces.end[place].tolist())]
+        if new := [p for p in found if p not in self.known]:
+            self._learn(new)
+        entry = np.array([*map(self.known.__getitem__, found)], np.int64)[same]
+        size = self.first[entry + 1] - self.first[entry]
+        ends = np.concatenate([[0], np.cumsum(size)])
+        ids = self.ids[np.arange(ends[-1]) + np.repeat(self.first[entry] - ends[:-1], size)]
+        return ids, ends[pieces.first[1:]]
 
 
 @lru_cache(maxsize=2)

@@ -28,7 +28,7 @@ from tempora.llm.words import slices
 COUNTS = np.array([1, 60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1])
 WIDTHS = np.array([60, 1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60])
 BLOCK = 4096
-#: Ids after which a file is full; it ends with the document that reaches them.
+#: Ids after which a file is full; it ends with the slice of documents that reaches them.
 FILE_IDS = 1 << 24
 _MARK = int.from_bytes(b"IDS-S8B1", "little")
 _CHUNK = 256 * BLOCK
@@ -99,12 +99,11 @@ class IdFile:
         self.ends = ends.astype(np.int64)
 
     @staticmethod
-    def content(order: tuple[int, int], doc_ids: list[int | None], texts: list[bytes]) -> bytes:
-        words, blocks, escaped = pack(np.frombuffer(b"".join(texts), "<u4"))
-        ends = np.cumsum([len(t) // 4 for t in texts])
-        head = [_MARK, *order, len(texts), ends[-1], len(words), len(escaped)]
-        ids = np.array([i or 0 for i in doc_ids], np.int64).view(np.uint64)
-        return b"".join(np.asarray(x).astype("<u8").tobytes() for x in (head, ids, [i is not None for i in doc_ids], ends, blocks, words, escaped))
+    def content(order: tuple[int, int], doc_ids: list[int | None], ids: np.ndarray, ends: np.ndarray) -> bytes:
+        words, blocks, escaped = pack(ids)
+        head = [_MARK, *order, len(doc_ids), len(ids), len(words), len(escaped)]
+        known = np.array([i or 0 for i in doc_ids], np.int64).view(np.uint64)
+        return b"".join(np.asarray(x).astype("<u8").tobytes() for x in (head, known, [i is not None for i in doc_ids], ends, blocks, words, escaped))
 
     def ids(self, start: int, end: int) -> np.ndarray:
         """The ids from ``start`` to before ``end``, decoded from their blocks alone."""
@@ -121,21 +120,26 @@ def write_ids(docs: DataFrame, tokenizer: str, path: str, end_id: int = 0, doc_i
     """
     rows = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("body"), F.xxhash64(text).alias("tie"))
     rows = rows.repartitionByRange("id", "tie").sortWithinPartitions("id", "tie").select("id", "body")
-    end = np.array([end_id], "<u4").tobytes()
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, number, size = TaskContext.get().partitionId(), 0, 0
-        ids, texts = [], []
+        part, number, size, held = TaskContext.get().partitionId(), 0, 0, []
+
+        def file() -> pa.RecordBatch:
+            counts = np.concatenate([n for _, _, n in held])
+            content = IdFile.content((part, number), [i for own, _, _ in held for i in own], np.concatenate([x for _, x, _ in held]), np.cumsum(counts))
+            return pa.RecordBatch.from_arrays([pa.array([content], pa.binary())], ["file"])
+
         for batch in batches:
             for a, b in slices(batch.column(1)):
-                for i, found in zip(batch.column(0)[a:b].to_pylist(), encoder(tokenizer).encode(batch.column(1)[a:b].to_pylist())):
-                    ids.append(i), texts.append(found + end)
-                    size += len(texts[-1]) // 4
-                    if size >= FILE_IDS:
-                        yield pa.RecordBatch.from_arrays([pa.array([IdFile.content((part, number), ids, texts)], pa.binary())], ["file"])
-                        ids, texts, number, size = [], [], number + 1, 0
-        if ids:
-            yield pa.RecordBatch.from_arrays([pa.array([IdFile.content((part, number), ids, texts)], pa.binary())], ["file"])
+                ids, ends = encoder(tokenizer).encode(batch.column(1)[a:b])
+                counts = np.diff(ends, prepend=0) + 1
+                held.append((batch.column(0)[a:b].to_pylist(), np.insert(ids, ends, end_id), counts))
+                size += counts.sum()
+                if size >= FILE_IDS:
+                    yield file()
+                    number, size, held = number + 1, 0, []
+        if held:
+            yield file()
 
     rows.mapInArrow(packed, "file binary").select(F.col("file").cast("string")).write.option("maxRecordsPerFile", 1).text(path)
 

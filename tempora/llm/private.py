@@ -13,7 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_SPAN = "array<struct<start:int,end:int,match:string>>"
+from tempora.llm.native import bound, running
+
+_SPAN = "array<struct<start:int,end:int>>"
 PATTERNS = {
     "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?:\G|(?<![0-9]))[0-9]++(?:\.[0-9]++){3}+",
@@ -38,18 +40,18 @@ NEARBY, CONTEXT_ADDS, ACCEPTED = 40, 0.5, 0.6
 
 
 def _spans(text: Column, kind: str) -> Column:
-    """All matches with their places in code points, from the lengths of the matches and of what lies between."""
-    pattern = F.lit(PATTERNS[kind])
-    pairs = F.arrays_zip(F.split(text, PATTERNS[kind], -1).alias("gap"), F.regexp_extract_all(text, pattern, F.lit(0)).alias("match"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(_SPAN).alias("found"))
+    """Matches that pass the kind's check, with their places in code points, from the lengths of matches and of what lies between."""
+    pairs = F.arrays_zip(F.split(text, PATTERNS[kind], -1).alias("gap"), F.regexp_extract_all(text, F.lit(PATTERNS[kind]), F.lit(0)).alias("match"))
+    pairs = F.transform(pairs, lambda p: F.struct(F.length(p["gap"]).alias("gap"), F.coalesce(F.length(p["match"]), F.lit(0)).alias("size"),
+                                                  (p["match"].isNotNull() & _valid(kind, p["match"])).alias("valid")))
 
-    def step(state: Column, pair: Column) -> Column:
-        begin = state["at"] + F.length(pair["gap"])
-        end = begin + F.coalesce(F.length(pair["match"]), F.lit(0))
-        one = F.array(F.struct(begin.alias("start"), end.alias("end"), pair["match"].alias("match")))
-        return F.struct(end.alias("at"), F.when(pair["match"].isNull(), state["found"]).otherwise(F.concat(state["found"], one)).alias("found"))
+    def placed(pairs: Column) -> Column:
+        before = running(F.transform(pairs, lambda p: p["gap"] + p["size"]), lambda x, y: x + y)
+        rows = F.filter(F.arrays_zip(pairs.alias("pair"), before.alias("before")), lambda r: r["pair"]["valid"])
+        start = lambda r: r["before"] + r["pair"]["gap"]
+        return F.transform(rows, lambda r: F.struct(start(r).alias("start"), (start(r) + r["pair"]["size"]).alias("end")))
 
-    return F.when(F.regexp_like(text, F.lit(_NEEDS[kind])), F.aggregate(pairs, start, step, lambda s: s["found"])).otherwise(F.array().cast(_SPAN))
+    return F.when(F.regexp_like(text, F.lit(_NEEDS[kind])), bound(pairs, placed)).otherwise(F.array().cast(_SPAN))
 
 
 def _luhn(digits: Column) -> Column:
@@ -100,8 +102,7 @@ def find_private(df: DataFrame, text: str = "text", out: str = "spans") -> DataF
                 score = score + F.when(F.regexp_like(before, F.lit(rf"(?iu)\b({_CONTEXT[kind]})\b")), CONTEXT_ADDS).otherwise(0.0)
             return F.struct(F.lit(kind).alias("kind"), s["start"].alias("start"), s["end"].alias("end"), score.alias("score"))
 
-        valid = F.filter(_spans(body, kind), lambda s: _valid(kind, s["match"]))
-        return F.filter(F.transform(valid, scored), lambda s: s["score"] >= ACCEPTED)
+        return F.filter(F.transform(_spans(body, kind), scored), lambda s: s["score"] >= ACCEPTED)
 
     return df.withColumn(out, F.concat(*map(confirmed, PATTERNS)))
 
@@ -114,12 +115,22 @@ def span_list(spans: Column) -> Column:
 def mask_private(df: DataFrame, text: str = "text") -> DataFrame:
     """``df`` with each stretch of personal data in the text replaced by the kind found first in it, as in ``<email>``."""
     found = find_private(df, text, "_spans")
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("done"))
 
-    def step(state: Column, s: Column) -> Column:
-        more = F.concat(state["done"], F.substring(F.col(text), state["at"] + 1, s["start"] - state["at"]), F.lit("<"), s["kind"], F.lit(">"))
-        return F.struct(F.greatest(state["at"], s["end"]).alias("at"), F.when(s["start"] >= state["at"], more).otherwise(state["done"]).alias("done"))
+    def part(blocks: Column, start: Column, size: Column) -> Column:
+        """Characters of a text that is cut into blocks: finding a place in a long text would mean going through it."""
+        first = F.floor(start / 1000).cast("int")
+        near = F.slice(blocks, first + 1, F.floor((start + size) / 1000).cast("int") - first + 1)
+        return F.substring(F.array_join(near, ""), start % 1000 + 1, size)
+
+    def replaced(ordered: Column) -> Column:
+        return bound(F.regexp_extract_all(text, F.lit("(?s).{1,1000}"), F.lit(0)), lambda blocks: joined(ordered, blocks))
+
+    def joined(ordered: Column, blocks: Column) -> Column:
+        # What lies between one span's end and the next one's start stays; spans inside others put nothing in.
+        after = running(F.transform(ordered, lambda s: s["end"]), F.greatest)
+        pieces = F.transform(F.arrays_zip(ordered.alias("span"), after.alias("after")), lambda r: F.when(r["span"]["start"] >= r["after"], F.concat(
+            part(blocks, r["after"], r["span"]["start"] - r["after"]), F.lit("<"), r["span"]["kind"], F.lit(">"))).otherwise(""))
+        return F.concat(F.array_join(pieces, ""), F.substring(F.col(text), F.array_max(F.transform(ordered, lambda s: s["end"])) + 1, F.length(text)))
 
-    ordered = F.array_sort(F.transform("_spans", lambda s: F.struct(s["start"], s["end"], s["kind"])))
-    masked = F.aggregate(ordered, start, step, lambda s: F.concat(s["done"], F.substring(F.col(text), s["at"] + 1, F.length(text))))
+    masked = bound(F.array_sort(F.transform("_spans", lambda s: F.struct(s["start"], s["end"], s["kind"]))), replaced)
     return found.withColumn(text, F.when(F.size("_spans") > 0, masked).otherwise(F.col(text))).drop("_spans")

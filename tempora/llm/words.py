@@ -83,13 +83,18 @@ def slices(column: pa.Array, size: int = 1 << 21) -> Iterator[tuple[int, int]]:
         at = to
 
 
-def cut(column: pa.Array, lower: bool = False) -> Words:
-    """The words of each text; with ``lower``, A-Z become a-z and other letters stay."""
+def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The texts' bytes end to end, and where each text starts, with the length of all."""
     column = column.fill_null("").cast(pa.large_string())
     ends = np.frombuffer(column.buffers()[1], np.int64)[column.offset:column.offset + len(column) + 1]
     body = column.buffers()[2]
     data = np.frombuffer(body, np.uint8)[ends[0]:ends[-1]] if body is not None else np.zeros(0, np.uint8)
-    bounds = ends - ends[0]
+    return data, ends - ends[0]
+
+
+def cut(column: pa.Array, lower: bool = False) -> Words:
+    """The words of each text; with ``lower``, A-Z become a-z and other letters stay."""
+    data, bounds = text_bytes(column)
     if lower:
         data = _LOWER[data]
     inside = np.zeros(len(data) + 2, bool)
