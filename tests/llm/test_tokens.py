@@ -63,8 +63,8 @@ def test_id_files_hold_what_the_tokenizer_gives(spark, rows, definition, monkeyp
 
 
 def test_full_files_end_with_a_document():
-    texts = [np.arange(n, dtype="<u4").tobytes() for n in (5000, 1, 9000)]
-    file = idfiles.IdFile(idfiles.IdFile.content((2, 1), [7, None, -3], texts) + b"\n")
+    ids = np.concatenate([np.arange(n) for n in (5000, 1, 9000)])
+    file = idfiles.IdFile(idfiles.IdFile.content((2, 1), [7, None, -3], ids, np.array([5000, 5001, 14001])) + b"\n")
     assert file.order == (2, 1) and file.doc_ids.to_pylist() == [7, None, -3] and file.ends.tolist() == [5000, 5001, 14001]
     assert file.ids(5001, 14001).tolist() == list(range(9000)) and file.ids(4990, 5001).tolist() == [*range(4990, 5000), 0]
 
