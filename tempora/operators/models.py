@@ -32,15 +32,15 @@ def split_by_time(df: DataFrame, ts: str, fraction: float, keys: list[str] | Non
             .drop("_rn", "_n"))
 
 
-def boosted_classifier(label: str, max_iter: int = 100, step: float = 0.05, depth: int = 5,
+def boosted_classifier(label: str, max_iter: int = 100, step: float = 0.05, depth: int = 4,
                        feature_fraction: float = 0.9, row_fraction: float = 0.8) -> GBTClassifier:
-    """Gradient-boosted trees with log loss; depth 5 allows up to 32 leaves per tree."""
+    """Gradient-boosted trees with log loss; depth 4 keeps every tree to 16 leaves, within the usual limit of 31."""
     return GBTClassifier(featuresCol="features", labelCol=label, maxIter=max_iter, stepSize=step, maxDepth=depth,
                          featureSubsetStrategy=str(feature_fraction), subsamplingRate=row_fraction, seed=SEED,
                          lossType="logistic")
 
 
-def boosted_regressor(label: str, max_iter: int = 100, step: float = 0.05, depth: int = 5,
+def boosted_regressor(label: str, max_iter: int = 100, step: float = 0.05, depth: int = 4,
                       feature_fraction: float = 0.9, row_fraction: float = 0.8) -> GBTRegressor:
     return GBTRegressor(featuresCol="features", labelCol=label, maxIter=max_iter, stepSize=step, maxDepth=depth,
                         featureSubsetStrategy=str(feature_fraction), subsamplingRate=row_fraction, seed=SEED,

@@ -34,13 +34,11 @@ def rate_codes(spark, base) -> list[str]:
 
 
 def rates_panel(spark, base) -> DataFrame:
-    """Long (ts, name, value): the three rates as fractions on every panel business day."""
+    """Long (ts, name, value): the three rates as fractions on every date that any of them is observed."""
     codes = rate_codes(spark, base)
     names = dict(zip(codes, RATE_NAMES))
-    obs = series.latest(spark, base).where(F.col("series_id").isin(codes))
-    bdays = cal.resample(obs, ["series_id"], "obs_date", "value", "business_day", "last")
-    named = bdays.withColumn("name", F.element_at(F.create_map(*[x for c in codes for x in (F.lit(c), F.lit(names[c]))]),
-                                                  F.col("series_id")))
+    obs = series.latest(spark, base).where(F.col("series_id").isin(codes)).withColumnRenamed("obs_date", "ts")
+    named = obs.withColumn("name", F.element_at(F.create_map(*[x for c in codes for x in (F.lit(c), F.lit(names[c]))]), F.col("series_id")))
     cells = to_long(wide_panel(named, "name", "ts", "value", RATE_NAMES[:len(codes)]), "ts", "values", "name", "value")
     return cal.forward_fill(cells, ["name"], "ts", ["value"]).withColumn("value", F.col("value") / 100.0)
 
@@ -68,7 +66,8 @@ _FITTED: dict[tuple[str, ...], str] = {}
 
 def fitted_model(spark, base):
     """(model, test rows with features, model path). The model is fitted once per session and base,
-    saved to the shared checkpoint folder, and reloaded from there afterwards."""
+    saved to the shared checkpoint folder, and reloaded from there afterwards. Its ten most important features
+    are written beside it."""
     from pyspark.ml.classification import GBTClassificationModel
     ensure_checkpoint_dir(spark)
     feats = md.split_by_time(recession_features(spark, base), "ts", TRAIN_FRACTION)
@@ -81,6 +80,8 @@ def fitted_model(spark, base):
     model = md.boosted_classifier("recession").fit(feats.where(F.col("split") == "train"))
     path = fresh_path(spark, "recession_model")
     model.write().save(path)
+    top = spark.createDataFrame(md.top_features(model.featureImportances, FEATURES, 10), "feature string, importance double, rank int")
+    top.coalesce(1).write.parquet(path + "_top_features")
     _FITTED[key] = path
     return model, test, path
 

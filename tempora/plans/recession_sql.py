@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from tempora.plans.recession import FEATURE_SERIES, LAGS
-from tempora.plans.series_sql import LAST_NONNULL, LATEST_RELEASE_SQL
+from tempora.plans.series_sql import LATEST_RELEASE_SQL
 
 _DIFFS = ", ".join(f"v - lag(v, {k}) OVER w AS d{k}" for k in LAGS)
 _WIDE = ", ".join(f"max(d{k}) FILTER (WHERE name = '{s}') AS {s}_d{k}" for s in FEATURE_SERIES for k in LAGS)
@@ -17,11 +17,7 @@ codes AS (SELECT series_id, 'rate_' || CAST(row_number() OVER (ORDER BY n DESC,
                 JOIN (SELECT series_id, count(DISTINCT obs_date) AS n FROM releases GROUP BY series_id) r
                 ON r.series_id = c.code ORDER BY r.n DESC, c.code LIMIT 3)),
 obs AS (SELECT lr.obs_date, lr.value, c.name FROM lr JOIN codes c USING (series_id)),
-b AS (SELECT name, CAST(obs_date - (CASE WHEN isodow(obs_date) > 5 THEN isodow(obs_date) - 5 ELSE 0 END) * INTERVAL 1 DAY AS DATE) AS ts,
-             {LAST_NONNULL} AS value FROM obs GROUP BY ALL),
-bounds AS (SELECT name, min(ts) AS lo, max(ts) AS hi FROM b GROUP BY name),
-spine AS (SELECT name, CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS ts FROM bounds),
-cal AS (SELECT s.name, s.ts, b.value FROM spine s LEFT JOIN b USING (name, ts) WHERE isodow(s.ts) <= 5),
+cal AS (SELECT name, obs_date AS ts, value FROM obs),
 grid AS (SELECT d.ts, n.name FROM (SELECT DISTINCT ts FROM cal) d, (SELECT name FROM codes) n),
 f AS (SELECT g.name, g.ts, last_value(c.value IGNORE NULLS) OVER (PARTITION BY g.name ORDER BY g.ts
              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) / 100.0 AS v

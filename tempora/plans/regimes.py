@@ -9,8 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tempora.operators import reshape as rs
 from tempora.operators import signals as sg
 from tempora.operators import stats as st
+from tempora.operators import windows as wn
 from tempora.operators.joins import asof_join as asof
 from tempora.plans import market, params, series
 
@@ -26,12 +28,16 @@ def regime_table(spark, base, growth: str | None = None, inflation: str | None =
     g = growth or params.growth_code(spark, base)
     i = inflation or params.inflation_code(spark, base)
     q = series.quarterly_mean(spark, base).where(F.col("series_id").isin(g, i) & F.col("value").isNotNull())
-    both = (q.groupBy("ts").agg(F.count(F.lit(1)).alias("_k")).where(F.col("_k") == (1 if g == i else 2))
-            .select("ts"))
-    q = q.join(both, "ts", "left_semi")
-    d = sg.direction(q, ["series_id"], "ts", "value")
-    wide = d.groupBy("ts").agg(F.max(F.when(F.col("series_id") == g, F.col("dir"))).alias("growth_dir"),
-                               F.max(F.when(F.col("series_id") == i, F.col("dir"))).alias("inflation_dir"))
+    return regimes_of(q, [], g, i)
+
+
+def regimes_of(quarters: DataFrame, keys: list[str], growth: str, inflation: str) -> DataFrame:
+    """Regimes per key from quarterly values (keys, series_id, ts, value), over quarters in which both series have one."""
+    both = (quarters.groupBy(*keys, "ts").agg(F.count(F.lit(1)).alias("_k")).where(F.col("_k") == (1 if growth == inflation else 2))
+            .select(*keys, "ts"))
+    d = sg.direction(quarters.join(both, [*keys, "ts"], "left_semi"), [*keys, "series_id"], "ts", "value")
+    wide = d.groupBy(*keys, "ts").agg(F.max(F.when(F.col("series_id") == growth, F.col("dir"))).alias("growth_dir"),
+                                      F.max(F.when(F.col("series_id") == inflation, F.col("dir"))).alias("inflation_dir"))
     return sg.classify_regime(wide, "growth_dir", "inflation_dir")
 
 
@@ -84,3 +90,13 @@ def regime_daily_distribution(spark, base, start=None, end=None, bins=50):
     h = st.density_histogram(d, ["ticker", "regime"], "r", bins, with_moments=True)
     return h.select("ticker", F.col("regime").cast("int").alias("regime"), "bin", "bin_lo", "bin_hi", "density",
                     F.col("n").cast("long").alias("n"), "mean_return", "std_return")
+
+
+def smoothed_levels(spark: SparkSession, base: str, newest: int = 80) -> DataFrame:
+    """Each series' newest quarters with their direction, a two-quarter mean and an EWMA that both start there."""
+    quarters = series.quarterly_mean(spark, base)
+    told = sg.direction(quarters, ["series_id"], "ts", "value").select("series_id", "ts", "value", "dir").where("value is not null")
+    shown = rs.last_rows(told, ["series_id"], "ts", newest)
+    mean = (F.col("value") + F.lag("value").over(wn.ordered(["series_id"], "ts"))) / 2
+    out = wn.ewma(shown.withColumn("mean_2", mean), ["series_id"], "ts", "value", "ewm_3", com=3)
+    return out.select("series_id", "ts", "value", "dir", "mean_2", "ewm_3")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from tempora.plans.market_sql import CLOSES_SQL, DAILY_RETURNS_SQL, PERIOD_RETURNS_SQL, density_sql
 from tempora.plans.params import GROWTH_CODE_SQL, INFLATION_CODE_SQL
+from tempora.plans.sql_common import ewm_sql
 from tempora.plans.series_sql import QUARTERLY_MEAN_SQL
 
 
@@ -72,3 +73,12 @@ j AS (SELECT d.ticker, d.ts, d.r, rr.regime FROM d ASOF LEFT JOIN (SELECT ts + I
 SELECT ticker, CAST(regime AS INTEGER) AS regime, bin, bin_lo, bin_hi, density, n, mean_return, std_return
 FROM ({density_sql('ticker, regime', 'SELECT * FROM j WHERE regime IS NOT NULL', 50, True)})
 """
+
+SMOOTHED_LEVELS_SQL = f"""
+WITH d AS ({DIRECTION_SQL}), q AS ({QUARTERLY_MEAN_SQL}),
+n AS (SELECT q.series_id, q.ts, q.value, d.dir FROM q JOIN d USING (series_id, ts) WHERE q.value IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY q.series_id ORDER BY q.ts DESC) <= 80)
+SELECT series_id, ts, value, dir, (value + lag(value) OVER (PARTITION BY series_id ORDER BY ts)) / 2 AS mean_2,
+       {ewm_sql("value", 1 / 4, "series_id", "ts")} AS ewm_3
+FROM n
+"""

@@ -38,15 +38,15 @@ def cube_extract(cube: DataFrame, unit=None, age=None, sex=None, geo=None, start
     """(rows, quarantine): rows with allowed dimension values on or after the start month.
 
     When two rows give the same key, the 'YYYY-MM' row wins. Rows whose period
-    matches neither form are returned separately with a reason.
+    matches neither form are returned separately with a reason, whatever their dimensions.
     """
     month, dash = parse_period()
     d = cube.withColumn("month", month).withColumn("_dash", dash)
+    bad = d.where(F.col("month").isNull()).drop("month", "_dash").withColumn("reason", F.lit("unparseable period"))
     for dim, spec in zip(DIMENSIONS, (unit, age, sex, geo)):
         vals = key_values(spec)
         if vals:
             d = d.where(F.col(dim).isin(vals))
-    bad = d.where(F.col("month").isNull()).drop("month", "_dash").withColumn("reason", F.lit("unparseable period"))
     good = d.where(F.col("month").isNotNull())
     if start_month is not None:
         good = good.where(F.col("month") >= F.to_date(F.lit(start_month + "-01")))
