@@ -6,21 +6,28 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tempora.operators.linalg import ols_from_gram, unpack
 
 
-def adf_test(df: DataFrame, keys: list[str], ts: str, value: str) -> DataFrame:
+def critical_value(nobs: str) -> Column:
+    """5% critical value of the statistic with a constant term, for a finite number of rows."""
+    t = F.col(nobs)
+    return F.lit(-2.86154) - 2.8903 / t - 4.234 / t**2 - 40.04 / t**3
+
+
+def adf_test(df: DataFrame, keys: list[str], ts: str, value: str, spare: int = 1) -> DataFrame:
     """Regress dx_t on a constant, x_{t-1} and dx_{t-1..p} per series.
 
     max_lag = floor(12 (n / 100)^(1/4)). Orders 0..max_lag are compared by AIC
     on the common sample usable at max_lag (ties to the smaller order); the
     chosen order is refitted on all its usable rows. Returns (keys, lag, nobs,
     stat, p_value); p_value is NULL (its response-surface tables are not part
-    of this library).
+    of this library). ``stat`` is NULL if the regression has no unique solution, as
+    for a constant series. Series with fewer than 2 max_lag + 4 + ``spare`` rows are left out.
 
     One aggregation per series carries the data: the Gram sums of the common
     sample, plus the at most max_lag earlier rows that only the refit uses
@@ -36,7 +43,9 @@ def adf_test(df: DataFrame, keys: list[str], ts: str, value: str) -> DataFrame:
     # The statistic doesn't depend on level and scale, but sums of squares of large levels lose the changes.
     each = Window.partitionBy(*keys)
     spread = F.stddev_pop(value).over(each)
-    d = d.withColumn(value, (F.col(value) - F.avg(value).over(each)) / F.when(spread > 0, spread).otherwise(1.0))
+    # A spread within rounding of the level is none.
+    varies = spread > 1e-12 * F.max(F.abs(value)).over(each)
+    d = d.withColumn(value, F.when(varies, (F.col(value) - F.avg(value).over(each)) / spread).otherwise(0.0))
     d = (d.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(*keys)))
          .withColumn("_r", F.row_number().over(w))
          .withColumn("_maxlag", F.floor(F.lit(12.0) * F.pow(F.col("_n") / 100.0, 0.25)).cast("int"))
@@ -47,7 +56,7 @@ def adf_test(df: DataFrame, keys: list[str], ts: str, value: str) -> DataFrame:
     xs = ["const", "x1"] + [f"dl{j}" for j in range(1, top + 1)]
     cols = xs + ["dx"]
     m = len(xs)
-    eligible = F.col("_n") - F.col("_maxlag") - 1 > F.col("_maxlag") + 3
+    eligible = F.col("_n") >= 2 * F.col("_maxlag") + 4 + spare
     common = F.col("_r") >= F.col("_maxlag") + 2
     head = (F.col("_r") >= 2) & ~common
     sums = [F.sum(F.when(common, F.col(a) * F.col(b))) for i, a in enumerate(cols) for b in cols[i:]]
@@ -77,9 +86,11 @@ def adf_test(df: DataFrame, keys: list[str], ts: str, value: str) -> DataFrame:
                     t += 1
             idx = list(range(2 + lag)) + [m]
             b, ete, inv = ols_from_gram(g[np.ix_(idx, idx)], 2 + lag, t)
-            s2 = float(ete[0, 0]) / (t - (2 + lag))
+            s2 = float(ete[0, 0]) / max(t - (2 + lag), 1)
+            size = np.sqrt(np.diag(g)[:2 + lag])
+            unique = size.min() > 0 and np.linalg.eigvalsh(g[:2 + lag, :2 + lag] / np.outer(size, size))[0] > 1e-12
             se = math.sqrt(max(inv[1, 1] * s2, 0.0))
-            out.append(tuple(r[k] for k in keys) + (lag, t, float(b[1, 0]) / se if se > 0 else None, None))
+            out.append(tuple(r[k] for k in keys) + (lag, t, float(b[1, 0]) / se if se > 0 and unique else None, None))
         return pd.DataFrame(out, columns=[*keys, "lag", "nobs", "stat", "p_value"])
 
     return per_key.groupBy(*keys).applyInPandas(solve, _schema(df, keys))

@@ -10,18 +10,16 @@ from pyspark.sql.window import Window
 def wide_panel(df: DataFrame, name: str, ts: str, value: str, codes: list[str], out: str = "values") -> DataFrame:
     """One row per date (union of the listed series' dates) with a map code -> value.
 
-    A pivot with the value list given, so Spark needs no extra pass to find
-    names. Every listed code is a map key, NULL where the series has no value.
-    A row with a NULL value adds its date and hides no other value.
+    Every listed code is a map key, in the order given, NULL where the series has no value. A row with a NULL value
+    adds its date and hides no other value. Codes are data, not columns of the plan, so thousands of them will do.
     """
-    sel = df.where(F.col(name).isin(codes))
+    cells = df.where(F.col(name).isin(codes)).groupBy(ts, F.col(name).alias("_code")).agg(F.first(value, ignorenulls=True).cast("double").alias("_value"))
     if not codes:
-        return sel.select(ts).distinct().withColumn(out, F.create_map().cast("map<string,double>"))
-    piv = sel.groupBy(ts).pivot(name, codes).agg(F.first(value, ignorenulls=True))
-    entries = []
-    for c in codes:
-        entries += [F.lit(c), F.col(f"`{c}`").cast("double")]
-    return piv.select(ts, F.create_map(*entries).alias(out))
+        return cells.select(ts).distinct().withColumn(out, F.create_map().cast("map<string,double>"))
+    grid = cells.select(ts).distinct().select(ts, F.posexplode(F.lit(codes)).alias("_place", "_code"))
+    rows = F.sort_array(F.collect_list(F.struct("_place", "_code", "_value")))
+    entries = F.transform(rows, lambda r: F.struct(r["_code"], r["_value"]))
+    return grid.join(cells, [ts, "_code"], "left").groupBy(ts).agg(F.map_from_entries(entries).alias(out))
 
 
 def to_long(panel: DataFrame, ts: str, values: str = "values", name: str = "series_id",

@@ -162,10 +162,15 @@ def nowcast(spark, base, reports: str | None = None, indicators: list[str] | Non
 
 
 def nowcast_rmse(predictions: DataFrame) -> DataFrame:
-    """RMSE per model and split of labelled predictions."""
+    """RMSE per model of labelled predictions, for 'train', 'test' and both together ('full')."""
     e = F.col("actual") - F.col("predicted")
-    return (predictions.where(F.col("actual").isNotNull()).groupBy("model", "split")
-            .agg(F.sqrt(F.avg(e * e)).alias("rmse"), F.count(F.lit(1)).alias("n")))
+    rows = predictions.where("split != 'score'").withColumn("split", F.explode(F.array(F.col("split"), F.lit("full"))))
+    return rows.groupBy("model", "split").agg(F.count(F.lit(1)).alias("n"), F.sqrt(F.avg(e * e)).alias("rmse"))
+
+
+def nowcast_errors(spark, base) -> DataFrame:
+    """Error report of the nowcast's own predictions."""
+    return nowcast_rmse(nowcast(spark, base))
 
 
 def multi_horizon_forecast(spark, base, horizons=range(0, 7), indicators: list[str] | None = None):
