@@ -26,8 +26,8 @@ from tempora.llm.shared import text_key, written
 from tempora.llm.words import cut, mix, run_hashes, slices, whole_runs, word_hashes
 
 #: Least and most counters of the n-gram statistics, which n-grams share by hash. Within these bounds there is one for
-#: every few n-grams; the most take 16 MB where they are used. They only order n-grams: results never depend on them.
-COUNTERS = 1 << 20, 1 << 24
+#: every few n-grams; the most take 4 MB where they are used. They only order n-grams: results never depend on them.
+COUNTERS = 1 << 20, 1 << 22
 _PART = 1 << 18
 #: Classes by hash whose sizes bound the n-grams that two sets can share.
 CLASSES = 16
@@ -99,7 +99,7 @@ def _summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.int32()), pa.array([x.tobytes() for x in total.values()], pa.binary())], ["part", "counts"])
 
 
-def _prefixes(n: int, percent: int, levels: np.ndarray, frequent: np.ndarray):
+def _prefixes(n: int, percent: int, levels: np.ndarray, frequent: int):
     """The rarest n-grams of each text: as many as a partner must share at least one of."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -111,7 +111,7 @@ def _prefixes(n: int, percent: int, levels: np.ndarray, frequent: np.ndarray):
                 size = np.bincount(text, minlength=b - a)
                 place = np.arange(len(text)) - (np.cumsum(size) - size)[text]
                 first = place <= size[text] - -(-percent * size[text] // 100)
-                text, found, place, often = text[first], found[first], place[first], frequent[counter[first]]
+                text, found, place, often = text[first], found[first], place[first], levels[counter[first]] > frequent
                 keys = batch.column(0)[a:b].take(pa.array(text))
                 spread = np.where(often, 1 + text % 64, 0)
                 yield pa.RecordBatch.from_arrays([keys, pa.array(found.view(np.int64)), pa.array(place.astype(np.int32)), pa.array(spread.astype(np.int32))],
@@ -192,8 +192,8 @@ def near_duplicates(docs: DataFrame, percent: int = 75, n: int = 5, doc_id: str
     levels = np.zeros(counters, np.uint32)
     for part, counts in known.where("part is not null").select("part", "counts").repartition("part").mapInArrow(_summed, "part int, counts binary").collect():
         levels[part * _PART:(part + 1) * _PART] = np.frombuffer(counts, np.uint32)
-    frequent = levels > FREQUENT + 2 * np.median(levels)
-    levels = np.round(2 * np.log2(levels.astype(np.float32) + 1)).astype(np.uint8)
+    level = lambda counts: np.round(2 * np.log2(counts + np.float32(1))).astype(np.uint8)
+    frequent, levels = int(level(FREQUENT + 2 * np.median(levels))), level(levels)
 
     prefixes = texts.select("key", "body").mapInArrow(_prefixes(n, percent, levels, frequent), "key binary, gram bigint, place int, spread int")
     shared = prefixes.withColumn("rows", F.count("*").over(Window.partitionBy("gram", "spread"))).where("rows > 1 or spread > 0")
