@@ -130,7 +130,7 @@ def write_ids(docs: DataFrame, tokenizer: str, path: str, end_id: int = 0, doc_i
             return pa.RecordBatch.from_arrays([pa.array([content], pa.binary())], ["file"])
 
         for batch in batches:
-            for a, b in slices(batch.column(1)):
+            for a, b in slices(batch.column(1), 1 << 20):
                 ids, ends = encoder(tokenizer).encode(batch.column(1)[a:b])
                 counts = np.diff(ends, prepend=0) + 1
                 held.append((batch.column(0)[a:b].to_pylist(), np.insert(ids, ends, end_id), counts))
