@@ -91,12 +91,17 @@ def _measured(n: int, counters: int):
     return run
 
 
+def _level(counts: np.ndarray | float) -> np.ndarray:
+    """Half steps of the binary logarithm: one byte per counter is all that leaves the executors."""
+    return np.round(2 * np.log2(np.asarray(counts, np.float32) + 1)).astype(np.uint8)
+
+
 def _summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total: dict[int, np.ndarray] = {}
     for batch in batches:
         for part, counts in zip(*(c.to_pylist() for c in batch.columns)):
             total[part] = total.get(part, 0) + np.frombuffer(counts, np.uint16).astype(np.uint32)
-    yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.int32()), pa.array([x.tobytes() for x in total.values()], pa.binary())], ["part", "counts"])
+    yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.int32()), pa.array([_level(x).tobytes() for x in total.values()], pa.binary())], ["part", "counts"])
 
 
 def _prefixes(n: int, percent: int, levels: np.ndarray, frequent: int):
@@ -189,11 +194,10 @@ def near_duplicates(docs: DataFrame, percent: int = 75, n: int = 5, doc_id: str
     known = written(rows.groupBy("key").agg(F.first("body").alias("body"), F.count("*").alias("copies")).mapInArrow(
         _measured(n, counters), "key binary, body string, size bigint, classes array<int>, part int, counts binary"), "texts")
     texts = known.where("part is null")
-    levels = np.zeros(counters, np.uint32)
+    levels = np.zeros(counters, np.uint8)
     for part, counts in known.where("part is not null").select("part", "counts").repartition("part").mapInArrow(_summed, "part int, counts binary").collect():
-        levels[part * _PART:(part + 1) * _PART] = np.frombuffer(counts, np.uint32)
-    level = lambda counts: np.round(2 * np.log2(counts + np.float32(1))).astype(np.uint8)
-    frequent, levels = int(level(FREQUENT + 2 * np.median(levels))), level(levels)
+        levels[part * _PART:(part + 1) * _PART] = np.frombuffer(counts, np.uint8)
+    frequent = int(_level(FREQUENT + 2 * 2 ** (np.median(levels) / 2)))
 
     prefixes = texts.select("key", "body").mapInArrow(_prefixes(n, percent, levels, frequent), "key binary, gram bigint, place int, spread int")
     shared = prefixes.withColumn("rows", F.count("*").over(Window.partitionBy("gram", "spread"))).where("rows > 1 or spread > 0")
