@@ -151,13 +151,7 @@ def cutoff_backtest(df: DataFrame, keys, ts, value, horizon=90, period=45, initi
 
 
 def backtest_metrics(df: DataFrame, keys, ts="ts", cutoff="cutoff", y="y", yhat="yhat", rolling=0.1) -> DataFrame:
-    """Errors by horizon in days, each pooled with the next smaller horizons until a tenth of the rows.
-
-    Per key, horizons are aggregated first (at most one row per horizon day);
-    each horizon then finds where its pooled window starts by an as-of lookup
-    over cumulative row counts (a tagged union and a running ``last``), and the
-    window sums are differences of cumulative sums.
-    """
+    """Errors by horizon in days, each pooled with the next smaller horizons until a tenth of the rows."""
     e = F.col(y) - F.col(yhat)
     ok_ape = F.col(y) != 0
     per_h = (df.withColumn("horizon", F.datediff(ts, cutoff))
@@ -165,33 +159,41 @@ def backtest_metrics(df: DataFrame, keys, ts="ts", cutoff="cutoff", y="y", yhat=
              .agg(F.count(F.lit(1)).alias("c"), F.sum(e * e).alias("se"), F.sum(F.abs(e)).alias("ae"),
                   F.sum(F.when(ok_ape, F.abs(e) / F.abs(F.col(y)))).alias("ape"),
                   F.count(F.when(ok_ape, 1)).alias("ca")))
+    res = pool_horizons(per_h, keys, ("c", "se", "ae", "ape", "ca"), rolling)
+    return res.select(*keys, "horizon", (F.col("se") / F.col("c")).alias("mse"), F.sqrt(F.col("se") / F.col("c")).alias("rmse"),
+                      (F.col("ae") / F.col("c")).alias("mae"), F.try_divide("ape", "ca").alias("mape"))
+
+
+def pool_horizons(per_h: DataFrame, keys, sums: tuple[str, ...], rolling=0.1) -> DataFrame:
+    """Sums per horizon, each pooled with those of the next smaller horizons until a share ``rolling`` of the key's rows.
+
+    ``per_h`` has one row per key and ``horizon``; the first of ``sums`` is its number of rows. Each horizon finds where its
+    pooled window starts by an as-of lookup over cumulative row counts (a tagged union and a running ``last``), and the
+    window sums are differences of cumulative sums. Horizons with too few rows up to them are left out.
+    """
     w = Window.partitionBy(*keys).orderBy("horizon")
     run = w.rowsBetween(Window.unboundedPreceding, 0)
-    cum = {f"cum_{m}": F.sum(F.coalesce(F.col(m), F.lit(0.0))).over(run) for m in ("c", "se", "ae", "ape", "ca")}
-    per_h = per_h.withColumns(cum).withColumn("_n", F.sum("c").over(Window.partitionBy(*keys)))
+    rows = sums[0]
+    cum = {f"cum_{m}": F.sum(F.coalesce(F.col(m), F.lit(0.0))).over(run) for m in sums}
+    per_h = per_h.withColumns(cum).withColumn("_n", F.sum(rows).over(Window.partitionBy(*keys)))
     per_h = per_h.withColumn("_w", F.greatest(F.lit(1.0), F.floor(F.col("_n") * F.lit(rolling))))
     # start candidates: horizon h' with the cumulative count before it; targets: C(h) - w
-    starts = per_h.select(*keys, (F.col("cum_c") - F.col("c")).alias("_key"), F.lit(0).alias("_tag"),
+    starts = per_h.select(*keys, (F.col(f"cum_{rows}") - F.col(rows)).alias("_key"), F.lit(0).alias("_tag"),
                           F.struct(*[(F.col(f"cum_{m}") - F.coalesce(F.col(m), F.lit(0.0))).alias(m)
-                                     for m in ("c", "se", "ae", "ape", "ca")]).alias("_base"),
+                                     for m in sums]).alias("_base"),
                           F.lit(None).cast("int").alias("horizon"))
-    cur = F.struct(*[F.col(f"cum_{m}").alias(m) for m in ("c", "se", "ae", "ape", "ca")], "_w")
+    cur = F.struct(*[F.col(f"cum_{m}").alias(m) for m in sums], "_w")
     starts = starts.withColumn("_cur", F.lit(None).cast(per_h.select(cur.alias("x")).schema["x"].dataType))
-    targets = per_h.select(*keys, (F.col("cum_c") - F.col("_w")).alias("_key"), F.lit(1).alias("_tag"),
+    targets = per_h.select(*keys, (F.col(f"cum_{rows}") - F.col("_w")).alias("_key"), F.lit(1).alias("_tag"),
                            F.lit(None).cast(starts.schema["_base"].dataType).alias("_base"), "horizon",
                            cur.alias("_cur"))
     u = starts.unionByName(targets)
     uw = (Window.partitionBy(*keys).orderBy("_key", "_tag")
           .rowsBetween(Window.unboundedPreceding, 0))
     res = (u.withColumn("_start", F.last("_base", ignorenulls=True).over(uw))
-           .where((F.col("_tag") == 1) & (F.col("_cur.c") >= F.col("_cur._w")) & F.col("_start").isNotNull()))
-    cnt = F.col("_cur.c") - F.col("_start.c")
-    sse = F.col("_cur.se") - F.col("_start.se")
+           .where((F.col("_tag") == 1) & (F.col(f"_cur.{rows}") >= F.col("_cur._w")) & F.col("_start").isNotNull()))
     return res.select(*keys, F.col("horizon").cast("int").alias("horizon"),
-                      (sse / cnt).alias("mse"), F.sqrt(sse / cnt).alias("rmse"),
-                      ((F.col("_cur.ae") - F.col("_start.ae")) / cnt).alias("mae"),
-                      F.try_divide(F.col("_cur.ape") - F.col("_start.ape"),
-                                   F.col("_cur.ca") - F.col("_start.ca")).alias("mape"))
+                      *[(F.col(f"_cur.{m}") - F.col(f"_start.{m}")).alias(m) for m in sums])
 
 
 def rolling_origin_naive(df: DataFrame, keys, ts_int: str, value: str, window: int | None = None,

@@ -32,6 +32,13 @@ def _origins(rows: DataFrame, origins: int) -> DataFrame:
         .where(F.col("origin") >= F.col("pos"))
 
 
+def _pairs(rows: DataFrame, lags: int, origins: int) -> DataFrame:
+    """Each year's vector with those of the ``lags`` years before it, flattened as ``x``, once per origin that it serves."""
+    w = Window.partitionBy(F.lit(1)).orderBy("pos")
+    x = F.flatten(F.array(*[F.lag("vec", l).over(w) for l in range(lags, 0, -1)]))
+    return _origins(rows.withColumn("x", F.when(F.col("pos") > lags, x)).where(F.col("x").isNotNull()), origins)
+
+
 def kernel_forecast(rows: DataFrame, members: list[str], year: str = "year", lags: int = 5, origins: int = 10,
                     length: float = 0.1, noise: float = 0.1) -> DataFrame:
     """GP mean forecast of each of the last ``origins`` years from the ``lags`` years before it.
@@ -40,10 +47,7 @@ def kernel_forecast(rows: DataFrame, members: list[str], year: str = "year", lag
     vectors of the ``lags`` previous years, output = that year's vector. RBF
     kernel exp(-|a - b|^2 / (2 l^2)); forecast = k*' (K + noise I)^-1 Y.
     """
-    w = Window.partitionBy(F.lit(1)).orderBy("pos")
-    x = F.flatten(F.array(*[F.lag("vec", l).over(w) for l in range(lags, 0, -1)]))
-    d = rows.withColumn("x", F.when(F.col("pos") > lags, x)).where(F.col("x").isNotNull())
-    d = _origins(d, origins)
+    d = _pairs(rows, lags, origins)
     k = len(members)
 
     def solve(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -96,3 +100,40 @@ def var1_forecast(rows: DataFrame, members: list[str], year: str = "year", windo
 
     return d.groupBy("origin").applyInPandas(
         solve, "country_id string, year int, origin_year int, actual double, predicted double")
+
+
+# Candidate length scales: four per power of ten, from 1e-5 to 1e5.
+LENGTHS = tuple(10 ** (j / 4) for j in range(-20, 21))
+
+
+def length_scales(rows: DataFrame, lags: int = 5, origins: int = 10, fixed: float = 0.1, noise: float = 0.1) -> DataFrame:
+    """The length scale of greatest marginal likelihood before each of the last ``origins`` years, against a ``fixed`` one.
+
+    All members of the year vectors share the kernel matrix, so one decomposition serves them all. Years without an earlier
+    pair to learn from are left out. Both root mean squared errors are over the members, in the forecast year.
+    """
+    names = ["year", "n", "length_scale", "loglik", "loglik_fixed", "rmse", "rmse_fixed"]
+
+    def tune(pdf: pd.DataFrame) -> pd.DataFrame:
+        past, now = pdf[pdf["pos"] < pdf["origin"]], pdf[pdf["pos"] == pdf["origin"]]
+        if past.empty or now.empty:
+            return pd.DataFrame(columns=names)
+        x, y = np.vstack(past["x"].to_list()), np.vstack(past["vec"].to_list())
+        query, actual = np.asarray(now["x"].iloc[0]), np.asarray(now["vec"].iloc[0])
+        apart = np.stack([((x - row) ** 2).sum(-1) for row in x])
+        n, members = y.shape
+
+        def judge(length: float) -> tuple[float, float]:
+            a = np.exp(-apart / (2 * length ** 2)) + noise * np.eye(n)
+            solved = np.linalg.solve(a, y)
+            likelihood = -0.5 * (np.sum(y * solved) + members * (np.linalg.slogdet(a)[1] + n * np.log(2 * np.pi)))
+            forecast = np.exp(-((x - query) ** 2).sum(-1) / (2 * length ** 2)) @ solved
+            return float(likelihood), float(np.sqrt(np.mean((forecast - actual) ** 2)))
+
+        tried = {length: judge(length) for length in LENGTHS}
+        best = max(tried, key=lambda length: tried[length][0])
+        likelihood, rmse = judge(fixed)
+        return pd.DataFrame([(int(now["year"].iloc[0]), n, best, tried[best][0], likelihood, tried[best][1], rmse)], columns=names)
+
+    return _pairs(rows, lags, origins).groupBy("origin").applyInPandas(
+        tune, "year int, n long, length_scale double, loglik double, loglik_fixed double, rmse double, rmse_fixed double")

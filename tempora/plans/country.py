@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tempora.operators import evaluate as ev
 from tempora.operators import kernel as kn
@@ -37,3 +38,20 @@ def backtest_errors(spark, base):
     e = F.col("actual") - F.col("predicted")
     return (country_growth_backtest(spark, base).groupBy("model")
             .agg(F.count(F.lit(1)).alias("n"), F.sqrt(F.avg(e * e)).alias("rmse"), F.avg(F.abs(e)).alias("mae")))
+
+
+def kernel_tuning(spark, base, indicator="gdp.nominal.lcu"):
+    """The kernel width that past growth favours before each of the last ten years, and whether it beats the fixed width.
+
+    Every country has a value in every year: growth without two positive levels counts as none.
+    """
+    flat = cube.indicator_flatten(spark, base).where((F.col("indicator") == indicator) & F.col("country_id").isNotNull())
+    first, last = flat.agg(F.min("year"), F.max("year")).first()
+    years = F.explode(F.sequence(F.lit(first).cast("int"), F.lit(last).cast("int"))).alias("year")
+    grid = flat.select("country_id").distinct().select("country_id", years)
+    level = F.when(F.col("value") > 0, F.ln("value"))
+    growth = level - F.lag(level).over(Window.partitionBy("country_id").orderBy("year"))
+    rows = grid.join(flat.select("country_id", "year", "value"), ["country_id", "year"], "left").withColumn("g", F.coalesce(growth, F.lit(0.0)))
+    rows = rows.where(F.col("year") > F.lit(first)).withColumn("dm", F.col("g") - F.avg("g").over(Window.partitionBy("country_id")))
+    vectors = rows.groupBy("year").agg(F.sort_array(F.collect_list(F.struct("country_id", "dm")))["dm"].alias("vec"))
+    return kn.length_scales(vectors.withColumn("pos", F.col("year") - F.lit(first)))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tempora.operators import calendars as cal
 from tempora.operators import evaluate as ev
@@ -106,3 +107,26 @@ def cutoff_backtest(spark, base, horizon=90, period=45, initial=270):
 
 def backtest_metrics(spark, base):
     return ev.backtest_metrics(cutoff_backtest(spark, base), T)
+
+
+def spike_aftermath(spark, base, periods=(5, 20, 60)):
+    """Returns of every ticker over the closes after each index's volatility spikes, beside those after any other day.
+
+    A ticker's returns are paired with the spikes of the same day and summed per pair at once.
+    """
+    close = F.col("value")
+    order = Window.partitionBy("ticker").orderBy("ts")
+    later = {f"r{h}": F.when(close != 0, F.lead("value", h).over(order) / close - 1) for h in periods}
+    returns = closes(spark, base, drop_null=True).withColumns(later)
+
+    def by_period(rows, keys, **sums):
+        """One row per key and period that has a return."""
+        parts = [F.struct(F.lit(h).alias("h"), F.count(f"r{h}").alias("n"), *(make(F.col(f"r{h}")).alias(name) for name, make in sums.items()))
+                 for h in periods]
+        return rows.groupBy(*keys).agg(F.array(*parts).alias("_p")).select(*keys, F.inline("_p")).where("n > 0")
+
+    any_day = by_period(returns, ["ticker"], mean_any=F.avg).withColumnRenamed("n", "n_days")
+    spikes = vol_spike_days(spark, base).select(F.col("ticker").alias("signal"), "ts")
+    share_up = lambda r: F.avg((r > 0).cast("double"))
+    after = by_period(returns.join(spikes, "ts"), ["signal", "ticker"], mean_after=F.avg, share_up=share_up).withColumnRenamed("n", "n_spikes")
+    return after.join(any_day, ["ticker", "h"]).select("signal", "ticker", "h", "n_spikes", "mean_after", "share_up", "n_days", "mean_any")

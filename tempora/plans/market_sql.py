@@ -175,3 +175,16 @@ SELECT p.ticker, p.horizon, avg(e.err * e.err) AS mse, sqrt(avg(e.err * e.err))
 FROM pick p JOIN e ON e.ticker = p.ticker AND e.horizon BETWEEN p.start_h AND p.horizon
 WHERE p.start_h IS NOT NULL GROUP BY p.ticker, p.horizon
 """
+
+SPIKE_AFTERMATH_SQL = f"""
+WITH c AS (SELECT DISTINCT ticker, ts, value FROM market_history
+           WHERE field = 'close_px' AND value IS NOT NULL AND NOT isnan(value)),
+p AS (SELECT ticker, ts, unnest([{{'h': 5, 'x': lead(value, 5) OVER w}}, {{'h': 20, 'x': lead(value, 20) OVER w}},
+                                 {{'h': 60, 'x': lead(value, 60) OVER w}}]) AS e, value
+      FROM c WINDOW w AS (PARTITION BY ticker ORDER BY ts)),
+r AS (SELECT ticker, ts, e.h AS h, e.x / value - 1 AS r FROM p WHERE e.x IS NOT NULL AND value <> 0),
+a AS (SELECT ticker, h, count(*) AS n_days, avg(r) AS mean_any FROM r GROUP BY ALL),
+s AS (SELECT v.ticker AS signal, r.ticker, h, count(*) AS n_spikes, avg(r) AS mean_after, avg(CAST(r > 0 AS INTEGER)) AS share_up
+      FROM ({VOL_SPIKE_DAYS_SQL}) v JOIN r USING (ts) GROUP BY ALL)
+SELECT signal, ticker, h, n_spikes, mean_after, share_up, n_days, mean_any FROM s JOIN a USING (ticker, h)
+"""
