@@ -34,15 +34,25 @@ _MARK = int.from_bytes(b"IDS-S8B1", "little")
 _CHUNK = 256 * BLOCK
 
 
+def _runs(fits: np.ndarray, n: int) -> np.ndarray:
+    """Whether ``n`` true values in a row start at each place of each block."""
+    length = 1
+    while length < n:
+        step = min(length, n - length)
+        longer = np.zeros_like(fits)
+        longer[:, :-step] = fits[:, :-step] & fits[:, step:]
+        fits, length = longer, length + step
+    return fits
+
+
 def _pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Words, the place of each block's first word, and escaped ids, for a bounded number of ids."""
     place = np.arange(len(ids))
-    narrowest = 1 + np.searchsorted(np.uint64(1) << WIDTHS[1:].astype(np.uint64), ids, "right")
-    end = np.minimum((place // BLOCK + 1) * BLOCK, len(ids))
-    selector = np.zeros(len(ids), np.int64)
+    narrowest = np.full(-(-len(ids) // BLOCK) * BLOCK, len(WIDTHS), np.uint8)
+    narrowest[:len(ids)] = 1 + np.searchsorted(np.uint64(1) << WIDTHS[1:].astype(np.uint64), ids, "right")
+    selector = np.zeros(len(narrowest), np.int64)
     for s in range(len(COUNTS) - 1, 0, -1):
-        too_wide = np.minimum.accumulate(np.where(narrowest > s, place, end)[::-1])[::-1]
-        selector[too_wide - place >= COUNTS[s]] = s
+        selector[_runs(narrowest.reshape(-1, BLOCK) <= s, COUNTS[s]).ravel()] = s
     # All blocks advance together, each by the ids of its next word.
     at, starts = np.arange(0, len(ids), BLOCK), []
     while len(at):
