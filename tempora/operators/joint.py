@@ -19,8 +19,8 @@ STRENGTHS = tuple(10.0 ** (j / 2) for j in range(-6, 9))  # shrinkage tried, in
 def row_products(cells: DataFrame, rows: int, training: list[int]) -> DataFrame:
     """(row, products): products of each row with all ``rows``, over all features standardised on the ``training`` rows.
 
-    ``cells`` holds (name, row, value) with rows counted from 0. Missing cells count as the training mean, and features that
-    don't change in training count for nothing.
+    ``cells`` holds (name, row, value) with rows counted from 0. Missing cells count as the training mean, values beyond
+    those of training as the nearest of them, and features that don't change in training for nothing.
     """
     features = cells.where("value is not null").groupBy("name").agg(F.collect_list(F.struct("row", "value")).alias("cells"))
 
@@ -31,6 +31,7 @@ def row_products(cells: DataFrame, rows: int, training: list[int]) -> DataFrame:
             for i, own in enumerate(batch["cells"]):
                 x[i, [c["row"] for c in own]] = [c["value"] for c in own]
             x = x[np.isfinite(x[:, training]).any(axis=1)]
+            x = np.clip(x, np.nanmin(x[:, training], axis=1, keepdims=True), np.nanmax(x[:, training], axis=1, keepdims=True))
             x -= np.nanmean(x[:, training], axis=1, keepdims=True)
             size = np.sqrt(np.nanmean(x[:, training] ** 2, axis=1, keepdims=True))
             changing = size[:, 0] > 1e-12 * np.nanmax(np.abs(x), axis=1, initial=0.0)
@@ -48,7 +49,7 @@ def row_products(cells: DataFrame, rows: int, training: list[int]) -> DataFrame:
 def joint_ridge(products: np.ndarray, outputs: np.ndarray, training: np.ndarray) -> np.ndarray:
     """All outputs of all rows, from one model of the ``training`` rows (given in order of time).
 
-    The shrinkage is the one that best forecasts the last quarter of the training rows from those before; a model that knows
+    The shrinkage is the one that best forecasts each later fifth of the training rows from those before; a model that knows
     only the mean is among the choices.
     """
     def predict(known: np.ndarray, wanted: np.ndarray, strength: float) -> np.ndarray:
@@ -62,8 +63,10 @@ def joint_ridge(products: np.ndarray, outputs: np.ndarray, training: np.ndarray)
         return mean + across @ solved
 
     everything = np.arange(len(products))
-    early, late = np.split(training, [max(len(training) * 3 // 4, 1)])
-    if not len(late):
-        return np.tile(outputs[training].mean(axis=0), (len(products), 1))
-    misses = {s: float(np.mean((predict(early, late, s) - outputs[late]) ** 2)) for s in (*STRENGTHS, 1e12)}
-    return predict(training, everything, min(misses, key=misses.get))
+    blocks = [b for b in np.array_split(training, 5) if len(b)]
+    misses = dict.fromkeys((*STRENGTHS, 1e12), 0.0)
+    for k in range(1, len(blocks)):
+        early = np.concatenate(blocks[:k])
+        for strength in misses:
+            misses[strength] += float(np.sum((predict(early, blocks[k], strength) - outputs[blocks[k]]) ** 2))
+    return predict(training, everything, min(reversed(misses), key=misses.get))

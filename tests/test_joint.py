@@ -21,6 +21,7 @@ def test_row_products_match_numpy(spark):
     cells = [(f"f{j}", i, float(x[i, j])) for i in range(12) for j in range(40) if (i, j) != (10, 5)] + [("empty", 0, None), ("late", 11, 1.0)]
     got = joint.row_products(spark.createDataFrame(cells, "name string, row int, value double").repartition(5), 12, training).orderBy("row").toPandas()
     known = np.delete(x, 3, axis=1)
+    known = np.clip(known, known[:8].min(axis=0), known[:8].max(axis=0))
     z = (known - known[:8].mean(axis=0)) / known[:8].std(axis=0)
     z[10, 4] = 0.0
     assert np.stack(got["products"]) == pytest.approx(z @ z.T)
