@@ -68,3 +68,10 @@ def test_nowcast_writes_its_reports(spark, tmp_path):
     assert errors["forest", "test"]["rmse"] == pytest.approx(np.sqrt(np.mean([(r["actual"] - r["predicted"]) ** 2 for r in rows])))
     top = spark.read.parquet(str(tmp_path / "reports/importances")).where("rank = 1").collect()
     assert {r["model"] for r in top} == {"forest", "boosted"} and all(r["importance"] > 0 for r in top)
+
+
+def test_trees_grown_together_equal_trees_grown_alone():
+    rng = np.random.default_rng(8)
+    x, y, new, leaves = rng.integers(0, 9, (60, 4)).astype(float), rng.normal(size=60), rng.integers(0, 9, (20, 4)).astype(float), [1, 5, 10, 40]
+    together, _ = fo.grow_trees(x, y, new, leaves)
+    assert (together == [fo.tree_predictions(x, y, new, leaf) for leaf in leaves]).all()
