@@ -9,8 +9,6 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 
@@ -32,10 +30,11 @@ def hidden_weights(n_in: int, n_hidden: int, seed: int = 1) -> tuple[np.ndarray,
     return rng.normal(0, 1.0 / np.sqrt(n_in), (n_in, n_hidden)), rng.normal(0, 0.1, n_hidden)
 
 
-def hidden_columns(x: list[Column], w1: np.ndarray, b1: np.ndarray) -> list[Column]:
-    """The hidden layer as built-in column expressions, for fitting the output layer in Spark."""
-    out = []
-    for j in range(w1.shape[1]):
-        z = sum((c * F.lit(float(w1[i, j])) for i, c in enumerate(x)), F.lit(float(b1[j])))
-        out.append(F.tanh(z))
-    return out
+def hidden_udf(w1: np.ndarray, b1: np.ndarray):
+    """A pandas UDF computing the hidden layer tanh(x W1 + b1), for fitting the output layer in Spark."""
+
+    @pandas_udf("array<double>")
+    def layer(x: pd.Series) -> pd.Series:
+        return pd.Series(list(np.tanh(np.vstack(x.to_numpy()) @ w1 + b1)) if len(x) else [], dtype=object)
+
+    return layer
