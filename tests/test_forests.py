@@ -75,3 +75,9 @@ def test_trees_grown_together_equal_trees_grown_alone():
     x, y, new, leaves = rng.integers(0, 9, (60, 4)).astype(float), rng.normal(size=60), rng.integers(0, 9, (20, 4)).astype(float), [1, 5, 10, 40]
     together, _ = fo.grow_trees(x, y, new, leaves)
     assert (together == [fo.tree_predictions(x, y, new, leaf) for leaf in leaves]).all()
+
+
+def test_errors_of_both_splits_add_up(spark):
+    rows = [("forest", "train", 1.0, 2.0), ("forest", "train", 1.0, 4.0), ("forest", "test", 5.0, 5.0), ("forest", "score", None, 1.0)]
+    found = {r["split"]: (r["n"], r["rmse"]) for r in nowcast.nowcast_rmse(spark.createDataFrame(rows, "model string, split string, actual double, predicted double")).collect()}
+    assert found == {"train": (2, pytest.approx(5 ** 0.5)), "test": (1, 0.0), "full": (3, pytest.approx((10 / 3) ** 0.5))}
