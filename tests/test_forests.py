@@ -77,6 +77,17 @@ def test_trees_grown_together_equal_trees_grown_alone():
     assert (together == [fo.tree_predictions(x, y, new, leaf) for leaf in leaves]).all()
 
 
+def test_fitted_forest_is_the_mean_of_its_trees(spark):
+    rows = [(i, float(i % 5), 1.0, float(i % 5 * 3), "train" if i < 30 else "test") for i in range(40)]
+    df = md.assemble(spark.createDataFrame(rows, "ts int, a double, b double, target double, split string"), ["a", "b"])
+    found, shares = fo.fit_forest(df, "ts", "target", "split = 'train'", 12, 2)
+    x, y = np.array([r[1:3] for r in rows]), np.array([r[3] for r in rows])
+    drawn = [np.random.default_rng([fo.SEED, 0, tree]).integers(0, 30, 30) for tree in range(12)]
+    expected = np.mean([fo.tree_predictions(x[d], y[d], x, 2) for d in drawn], axis=0)
+    assert [r["prediction"] for r in found.orderBy("ts").collect()] == pytest.approx(expected)
+    assert {r["place"]: r["importance"] for r in shares.collect()} == pytest.approx({0: 1.0, 1: 0.0})
+
+
 def test_errors_of_both_splits_add_up(spark):
     rows = [("forest", "train", 1.0, 2.0), ("forest", "train", 1.0, 4.0), ("forest", "test", 5.0, 5.0), ("forest", "score", None, 1.0)]
     found = {r["split"]: (r["n"], r["rmse"]) for r in nowcast.nowcast_rmse(spark.createDataFrame(rows, "model string, split string, actual double, predicted double")).collect()}
