@@ -36,3 +36,15 @@ def test_panel_has_one_vector_for_all_indicators(spark, folder):
     found = {r["ts"]: list(r["features"]) for r in frame.collect()}
     panel = nowcast.nowcast_features(spark, folder, codes).collect()
     assert found == {r["ts"]: [r["indicator_values"][c] for c in codes] + [r[c] for c in nowcast.Y_FEATURES] for r in panel} and panel
+
+
+def test_network_scores_a_panel_of_hundreds_of_indicators(spark, folder):
+    rows = nowcast.network_scoring(spark, folder).collect()
+    assert len(rows) > 80 and all(np.isfinite(r["predicted"]) for r in rows)
+    train = [(r["actual"], r["predicted"]) for r in rows if r["split"] == "train"]
+    actual, predicted = np.array(train).T
+    assert np.mean((actual - predicted) ** 2) < np.var(actual)
+
+
+def _files(root):
+    return len([p for p in root.rglob("part-*") if "series_id=" in str(p)])
