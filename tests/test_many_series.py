@@ -48,3 +48,10 @@ def test_network_scores_a_panel_of_hundreds_of_indicators(spark, folder):
 
 def _files(root):
     return len([p for p in root.rglob("part-*") if "series_id=" in str(p)])
+
+
+def test_clean_releases_are_few_files_per_series(spark, folder, tmp_path):
+    read = lambda name: spark.read.parquet(f"{folder}/{name}.parquet")
+    ingest_releases(read("releases"), read("series_catalog"), str(tmp_path / "clean"), str(tmp_path / "bad"))
+    assert SERIES < _files(tmp_path / "clean") <= SERIES + 1 + 8
+    assert spark.read.parquet(str(tmp_path / "clean")).count() == read("releases").count()
