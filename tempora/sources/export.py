@@ -29,12 +29,13 @@ def export_series_csv(spark: SparkSession, df: DataFrame, out: str) -> str:
     is ever overwritten or removed, so a reader sees the previous or the new
     export, never a half-written one. Returns the version folder. Dates are
     written as YYYY-MM-DD, NULL values as empty fields; partition folder names
-    escape '#', '%', '$' and blanks and read back unchanged.
+    escape '#', '%', '$' and blanks and read back unchanged. Ranges of series and
+    dates share out the work, so most series are one file and hot ones a few.
     """
     root = out.rstrip("/")
     version = f"{root}/v-{uuid.uuid4().hex}"
     (df.select("series_id", "obs_date", "value")
-     .repartition("series_id", F.year("obs_date"))
+     .repartitionByRange("series_id", "obs_date")
      .write.mode("errorifexists").option("header", True).option("dateFormat", "yyyy-MM-dd")
      .partitionBy("series_id").csv(version))
     fs, _, jvm = _fs(spark, root)

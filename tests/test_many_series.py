@@ -55,3 +55,8 @@ def test_clean_releases_are_few_files_per_series(spark, folder, tmp_path):
     ingest_releases(read("releases"), read("series_catalog"), str(tmp_path / "clean"), str(tmp_path / "bad"))
     assert SERIES < _files(tmp_path / "clean") <= SERIES + 1 + 8
     assert spark.read.parquet(str(tmp_path / "clean")).count() == read("releases").count()
+
+
+def test_export_is_few_files_per_series(spark, folder, tmp_path):
+    export_series_csv(spark, spark.read.parquet(f"{folder}/releases.parquet"), str(tmp_path / "out"))
+    assert SERIES < _files(tmp_path / "out") <= SERIES + 1 + 8
