@@ -60,3 +60,7 @@ def test_clean_releases_are_few_files_per_series(spark, folder, tmp_path):
 def test_export_is_few_files_per_series(spark, folder, tmp_path):
     export_series_csv(spark, spark.read.parquet(f"{folder}/releases.parquet"), str(tmp_path / "out"))
     assert SERIES < _files(tmp_path / "out") <= SERIES + 1 + 8
+
+
+def test_outlook_has_a_task_for_every_few_series(spark, folder):
+    assert forecast.indicator_outlook(spark, folder).rdd.getNumPartitions() >= SERIES / forecast.SERIES_PER_TASK
