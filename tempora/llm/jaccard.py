@@ -6,14 +6,16 @@ texts hardly meet. The order comes from counts of all n-grams in a table of fixe
 
 Texts that share a prefix n-gram are candidates. They are first compared with one of them only, which settles
 groups of near copies in as many comparisons as there are texts. Pairs that are still in different components
-follow, if their sizes, the shared n-gram's places and the counts of n-grams per class leave them a chance
-(length, positional and suffix filter). Each pair is compared once, by its words.
+follow, if their sizes, the shared n-gram's places and small sketches of both sets leave them a chance (length,
+positional and bitmap filter). The join itself applies these filters, so that unlike texts with a common n-gram
+never become rows. Each pair is compared once, by its words.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +31,8 @@ from tempora.llm.words import cut, mix, run_hashes, slices, whole_runs, word_has
 #: every few n-grams; the most take 4 MB where they are used. They only order n-grams: results never depend on them.
 COUNTERS = 1 << 20, 1 << 22
 _PART = 1 << 18
-#: Classes by hash whose sizes bound the n-grams that two sets can share.
-CLASSES = 16
+#: Bits of a set's sketch. Unlike sets of up to nearly twice as many n-grams are told apart by it.
+SKETCH = 512
 #: An n-gram counted this often is spread over tasks; it surely occurs in several texts.
 FREQUENT = 20000
 #: Size of the bitmap that keeps unneeded texts from moving.
@@ -62,12 +64,18 @@ def _distinct(text: np.ndarray, found: np.ndarray, *more: np.ndarray) -> np.ndar
     return order[new]
 
 
+def _sketches(text: np.ndarray, found: np.ndarray, texts: int) -> np.ndarray:
+    """Per text, for each class of n-grams by hash, whether their number is odd, as bits of 64-bit integers."""
+    odd = np.bincount(text * SKETCH + (found >> np.uint64(32)).astype(np.int64) % SKETCH, minlength=texts * SKETCH) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64).reshape(texts, -1)
+
+
 def _measured(n: int, counters: int):
-    """Each text's set size and n-grams per class, and at the end of each task its n-gram counts in parts.
+    """Each text's set size and sketch, and at the end of each task its n-gram counts in parts.
 
     The counts include a text's repetitions, and stop at what 16 bits hold.
     """
-    names = ["key", "body", "size", "classes", "part", "counts"]
+    names = ["key", "body", "size", "sketch", "part", "counts"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = None
@@ -79,14 +87,13 @@ def _measured(n: int, counters: int):
                 text, found = text[kept], found[kept]
                 copies = batch.column(2)[a:b].to_numpy()
                 np.add.at(total, (found % counters).astype(np.int64), copies[text].astype(np.uint32))
-                classes = np.bincount(text * CLASSES + (found >> np.uint64(60)).astype(np.int64), minlength=(b - a) * CLASSES).reshape(-1, CLASSES)
-                yield pa.RecordBatch.from_arrays([batch.column(0)[a:b], batch.column(1)[a:b], pa.array(classes.sum(axis=1), pa.int64()),
-                                                  pa.array(list(classes.astype(np.int32)), pa.list_(pa.int32())), pa.nulls(b - a, pa.int32()), pa.nulls(b - a, pa.binary())], names)
+                yield pa.RecordBatch.from_arrays([batch.column(0)[a:b], batch.column(1)[a:b], pa.array(np.bincount(text, minlength=b - a), pa.int64()),
+                                                  pa.array(list(_sketches(text, found, b - a)), pa.list_(pa.int64())), pa.nulls(b - a, pa.int32()), pa.nulls(b - a, pa.binary())], names)
         if total is not None:
             total = np.minimum(total, 65535).astype(np.uint16)
             parts = [total[i:i + _PART].tobytes() for i in range(0, counters, _PART)]
             k = len(parts)
-            yield pa.RecordBatch.from_arrays([pa.nulls(k, pa.binary()), pa.nulls(k, pa.string()), pa.nulls(k, pa.int64()), pa.nulls(k, pa.list_(pa.int32())),
+            yield pa.RecordBatch.from_arrays([pa.nulls(k, pa.binary()), pa.nulls(k, pa.string()), pa.nulls(k, pa.int64()), pa.nulls(k, pa.list_(pa.int64())),
                                               pa.array(range(k), pa.int32()), pa.array(parts, pa.binary())], names)
     return run
 
@@ -151,11 +158,10 @@ def _may_link(percent: int, x: str, y: str) -> Column:
     return (100 * F.least(size, other) >= percent * F.greatest(size, other)) & (after >= F.ceil(percent * (size + other) / (100 + percent)))
 
 
-def _enough_shared(percent: int, x: str, y: str) -> Column:
-    """Suffix filter: what two sets can share is bounded by their n-grams per class."""
-    added = lambda array: F.aggregate(array, F.lit(0), lambda s, v: s + v)
-    shared = added(F.zip_with(x, y, lambda a, b: F.least(a, b)))
-    return 100 * shared >= percent * (added(F.col(x)) + added(F.col(y)) - shared)
+def _alike(percent: int, x: str, y: str) -> Column:
+    """Bitmap filter: where sketches differ, one set has an n-gram that the other lacks, and linked sets have few of these."""
+    differing = reduce(add, (F.bit_count(F.col(f"{x}.sketch")[i].bitwiseXOR(F.col(f"{y}.sketch")[i])) for i in range(SKETCH // 64)))
+    return (100 + percent) * differing <= (100 - percent) * (F.col(f"{x}.size") + F.col(f"{y}.size"))
 
 
 def _likely(texts: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -192,7 +198,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75, n: int = 5, doc_id: str
     counters = min(max(COUNTERS[0], 1 << (characters // 8).bit_length()), COUNTERS[1])
     # Each different text moves once, here; later steps read it from the shared folder.
     known = written(rows.groupBy("key").agg(F.first("body").alias("body"), F.count("*").alias("copies")).mapInArrow(
-        _measured(n, counters), "key binary, body string, size bigint, classes array<int>, part int, counts binary"), "texts")
+        _measured(n, counters), "key binary, body string, size bigint, sketch array<bigint>, part int, counts binary"), "texts")
     texts = known.where("part is null")
     levels = np.zeros(counters, np.uint8)
     for part, counts in known.where("part is not null").select("part", "counts").repartition("part").mapInArrow(_summed, "part int, counts binary").collect():
@@ -202,13 +208,13 @@ def near_duplicates(docs: DataFrame, percent: int = 75, n: int = 5, doc_id: str
     prefixes = texts.select("key", "body").mapInArrow(_prefixes(n, percent, levels, frequent), "key binary, gram bigint, place int, spread int")
     shared = prefixes.withColumn("rows", F.count("*").over(Window.partitionBy("gram", "spread"))).where("rows > 1 or spread > 0")
     shared = shared.groupBy("key").agg(F.collect_list(F.struct("gram", "place")).alias("grams"), F.sum("rows").alias("rows"))
-    marked = written(shared.hint("merge").join(texts.select("key", "size", "classes"), "key"), "candidates")
+    marked = written(shared.hint("merge").join(texts.select("key", "size", "sketch"), "key"), "candidates")
 
     def compared(pairs: DataFrame) -> DataFrame:
         # Pairs and texts both grow with the input: merge joins at every size, never a broadcast of either.
         for k in ("a", "b"):
-            pairs = pairs.join(marked.select(F.col("key").alias(k), F.col("classes").alias(f"classes_{k}")).hint("merge"), k)
-        pairs = written(pairs.where(_enough_shared(percent, "classes_a", "classes_b")).select("a", "b"), "pairs")
+            pairs = pairs.join(marked.select(F.col("key").alias(k), F.struct("size", "sketch").alias(f"set_{k}")).hint("merge"), k)
+        pairs = written(pairs.where(_alike(percent, "set_a", "set_b")).select("a", "b"), "pairs")
         bodies = _likely(texts, pairs.select(F.explode(F.array("a", "b")).alias("key")))
         side = lambda k: bodies.select(F.col("key").alias(k), F.col("body").alias(f"text_{k}")).hint("merge")
         both = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b")
@@ -236,8 +242,9 @@ def near_duplicates(docs: DataFrame, percent: int = 75, n: int = 5, doc_id: str
             members = members.join(apart.select("gram"), "gram")
             groups = members.drop("component")
         if last:
+            members = members.join(marked.select("key", "sketch").hint("merge"), "key")
             both = members.alias("x").join(members.alias("y"), (F.col("x.gram") == F.col("y.gram")) & (F.col("x.key") < F.col("y.key"))
-                                           & (F.col("x.component") != F.col("y.component")) & _may_link(percent, "x", "y"))
+                                           & (F.col("x.component") != F.col("y.component")) & _may_link(percent, "x", "y") & _alike(percent, "x", "y"))
         else:
             rank = F.col("typical") if turn == 0 else F.xxhash64("key", F.lit(turn))
             centres = members.groupBy("gram").agg(F.max(F.struct(rank.alias("rank"), "key", "component", "size", "place")).alias("y"))
