@@ -8,7 +8,8 @@ Texts that share a prefix n-gram are candidates. They are first compared with on
 groups of near copies in as many comparisons as there are texts. Pairs that are still in different components
 follow, if their sizes, the shared n-gram's places and small sketches of both sets leave them a chance (length,
 positional and bitmap filter). The join itself applies these filters, so that unlike texts with a common n-gram
-never become rows. Each pair is compared once, by its words.
+never become rows, and passes over a pair that has just met at the n-grams before. Each pair is compared once, by
+its words.
 """
 
 from __future__ import annotations
@@ -39,6 +40,10 @@ FREQUENT = 20000
 BITS = 1 << 21
 #: Rounds that compare each group of candidates with one of its texts, before all pairs left are compared.
 STAR_ROUNDS = 2
+#: Pairs per candidate, counted at each n-gram they share, that are few enough to end these rounds. Most never meet.
+FEW_PAIRS = 200
+#: N-grams before the shared one at which a pair that shares one of them is known to have met.
+LOOK_BACK = 4
 
 
 def grams(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -151,11 +156,16 @@ def _compared(n: int, percent: int):
     return run
 
 
+def _needed(percent: int, size: Column, other: Column) -> Column:
+    """How many n-grams linked sets of these sizes share at least."""
+    return F.ceil(percent * (size + other) / (100 + percent))
+
+
 def _may_link(percent: int, x: str, y: str) -> Column:
     """Length and positional filter for two sides' size and place of a shared n-gram."""
     size, other = F.col(f"{x}.size"), F.col(f"{y}.size")
     after = F.least(size - F.col(f"{x}.place"), other - F.col(f"{y}.place"))
-    return (100 * F.least(size, other) >= percent * F.greatest(size, other)) & (after >= F.ceil(percent * (size + other) / (100 + percent)))
+    return (100 * F.least(size, other) >= percent * F.greatest(size, other)) & (after >= _needed(percent, size, other))
 
 
 def _alike(percent: int, x: str, y: str) -> Column:
@@ -232,19 +242,24 @@ def near_duplicates(docs: DataFrame, percent: int = 75, n: int = 5, doc_id: str
             # Written, since several steps read it. N-grams whose texts are all in one component are done for good.
             known = groups.hint("merge").join(found.withColumnRenamed("node", "key"), "key", "left")
             members = written(known.withColumn("component", F.coalesce("component", "key")), "members")
-            parts = members.groupBy("gram", "component").agg(F.count("*").cast("double").alias("n"))
-            apart = parts.groupBy("gram").agg(((F.sum("n") ** 2 - F.sum(F.col("n") ** 2)) / 2).alias("pairs")).where("pairs > 0")
+            parts = members.groupBy("gram", "component").agg(F.count("*").cast("double").alias("n"), F.min("size").alias("least"))
+            apart = parts.groupBy("gram").agg(((F.sum("n") ** 2 - F.sum(F.col("n") ** 2)) / 2).alias("pairs"), F.min("least").alias("least")).where("pairs > 0")
             apart = written(apart, "apart")
             left = apart.agg(F.sum("pairs")).first()[0] or 0
             if left == 0:
                 break
-            last = last or left <= 50 * size
-            members = members.join(apart.select("gram"), "gram")
+            last = last or left <= FEW_PAIRS * size
+            # A text whose n-gram comes too late for even the smallest set there has met its partners before.
+            smallest = F.greatest("least", F.ceil(percent * F.col("size") / 100))
+            members = members.join(apart.select("gram", "least"), "gram").where(F.col("size") - F.col("place") >= _needed(percent, F.col("size"), smallest)).drop("least")
             groups = members.drop("component")
         if last:
-            members = members.join(marked.select("key", "sketch").hint("merge"), "key")
+            # The first n-gram that two texts share has no shared one before it, so every pair still meets there.
+            recent = Window.partitionBy("key").orderBy("place").rowsBetween(-LOOK_BACK, -1)
+            members = members.join(marked.select("key", "sketch").hint("merge"), "key").withColumn("recent", F.collect_list("gram").over(recent))
             both = members.alias("x").join(members.alias("y"), (F.col("x.gram") == F.col("y.gram")) & (F.col("x.key") < F.col("y.key"))
-                                           & (F.col("x.component") != F.col("y.component")) & _may_link(percent, "x", "y") & _alike(percent, "x", "y"))
+                                           & (F.col("x.component") != F.col("y.component")) & _may_link(percent, "x", "y") & _alike(percent, "x", "y")
+                                           & ~F.arrays_overlap("x.recent", "y.recent"))
         else:
             rank = F.col("typical") if turn == 0 else F.xxhash64("key", F.lit(turn))
             centres = members.groupBy("gram").agg(F.max(F.struct(rank.alias("rank"), "key", "component", "size", "place")).alias("y"))

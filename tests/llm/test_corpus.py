@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
 from tempora.llm import contained, jaccard, language, mixing, private, quality, repeats, tokens, urls, warc
 from tempora.llm.native import words
@@ -84,6 +85,31 @@ def test_unlike_texts_with_common_passages_are_not_compared(spark, monkeypatch):
     assert sum(compared) == 1
 
 
+def test_similar_texts_that_are_not_linked_meet_once(spark, monkeypatch):
+    """Made-up texts that each change 5 words of one original: they share most n-grams, yet few are linked."""
+    rng, met = random.Random(5), []
+    original = [f"w{i}" for i in range(300)]
+    texts = [" ".join(f"x{k}y{i}" if i in changed else w for i, w in enumerate(original)) for k in range(60) for changed in [set(rng.sample(range(300), 5))]]
+    sets = [{tuple(t.split()[i:i + 5]) for i in range(296)} for t in texts]
+    group = list(range(60))
+    for i in range(60):
+        for j in range(i):
+            if 100 * len(sets[i] & sets[j]) >= 75 * len(sets[i] | sets[j]):
+                a, b = sorted((group[i], group[j]))
+                group = [a if g == b else g for g in group]
+    distinct = DataFrame.distinct
+
+    def counted(df):
+        met.append(df.count() if df.columns == ["a", "b"] else 0)
+        return distinct(df)
+
+    monkeypatch.setattr(DataFrame, "distinct", counted)
+    monkeypatch.setattr(jaccard, "STAR_ROUNDS", 1)
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    assert {r["doc_id"]: r["component_id"] for r in jaccard.near_duplicates(docs).collect()} == dict(enumerate(group))
+    assert 0 < max(met) <= 60 * 59
+
+
 def test_token_counts_match_the_tokenizer(corpus):
     docs, rows = corpus
     model = Path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes()
