@@ -50,9 +50,9 @@ def _pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     place = np.arange(len(ids))
     narrowest = np.full(-(-len(ids) // BLOCK) * BLOCK, len(WIDTHS), np.uint8)
     narrowest[:len(ids)] = 1 + np.searchsorted(np.uint64(1) << WIDTHS[1:].astype(np.uint64), ids, "right")
-    selector = np.zeros(len(narrowest), np.int64)
+    selector = np.zeros(len(narrowest), np.uint8)
     for s in range(len(COUNTS) - 1, 0, -1):
-        selector[_runs(narrowest.reshape(-1, BLOCK) <= s, COUNTS[s]).ravel()] = s
+        np.copyto(selector, s, where=_runs(narrowest.reshape(-1, BLOCK) <= s, COUNTS[s]).ravel())
     # All blocks advance together, each by the ids of its next word.
     at, starts = np.arange(0, len(ids), BLOCK), []
     while len(at):

@@ -9,11 +9,12 @@ from collections import Counter
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
-from tempora.llm import alignment, idfiles
+from tempora.llm import alignment, encoding, idfiles
 from tempora.session import fresh_path
 
 SCHEMA = "doc_id long, text string, ids string, key string, place string"
@@ -62,6 +63,27 @@ def test_id_files_hold_what_the_tokenizer_gives(spark, rows, definition, monkeyp
     idfiles.write_ids(docs.where("false"), definition, fresh_path(spark, "no-ids"))
 
 
+def test_pieces_that_share_a_slot_keep_their_own_ids(definition, monkeypatch):
+    """With few slots, new pieces displace others; each is still encoded right, and only pieces that left are encoded again."""
+    texts = [" ".join(f"na{i}me été, {'x' * (i % 400)}\u3000{i}" for i in range(k, k + 90)) for k in range(0, 900, 45)]
+    expected = [i for t in texts for i in Tokenizer.from_str(definition).encode(t, add_special_tokens=False).ids]
+    for slots in (1, 16, encoding.SLOTS):
+        monkeypatch.setattr(encoding, "SLOTS", slots)
+        own = encoding.Encoder(definition)
+        assert [i for t in texts for i in own.encode(pa.array([t]))[0].tolist()] == expected
+
+
+def test_recurring_pieces_are_encoded_once(definition, monkeypatch):
+    """However many other pieces come between: half a million made-up words don't make the encoder forget the first ones."""
+    own = encoding.Encoder(definition)
+    first = pa.array([" ".join(f"w{chr(97 + i % 26)}{i}" for i in range(2000))])
+    ids = own.encode(first)[0]
+    own.encode(pa.array([" ".join(f"{i}q" for i in range(450_000))]))
+    learned = []
+    monkeypatch.setattr(own, "_learn", lambda *new, learn=own._learn: learned.extend(new[0]) or learn(*new))
+    assert (own.encode(first)[0] == ids).all() and len(learned) < 1000
+
+
 def test_full_files_end_with_a_document():
     ids = np.concatenate([np.arange(n) for n in (5000, 1, 9000)])
     file = idfiles.IdFile(idfiles.IdFile.content((2, 1), [7, None, -3], ids, np.array([5000, 5001, 14001])) + b"\n")
